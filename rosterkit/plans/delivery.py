@@ -313,6 +313,8 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
     if stop_after == "validated":
         return AdvanceResult(runs, "validated", None)
     change = merge_clean(wh, runs)
+    if stop_after == "clean":
+        return AdvanceResult(runs, "clean", None, change.events if change is not None else None)
     load_rejects(wh, runs)
     merge_file_quality(wh, runs)
     dim_states = merge_dimension(wh, runs, change)

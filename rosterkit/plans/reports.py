@@ -73,7 +73,8 @@ def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     entries.append(F.struct(F.lit("MULTIPLE").alias("reason_code"), F.col("multi").alias("rows_fired"),
                             F.lit(0).cast("bigint").alias("rows_sole")))
     return counts.select(F.explode(F.array(*entries)).alias("e")).select(
-        "e.reason_code", F.col("e.rows_fired").cast("bigint"), F.col("e.rows_sole").cast("bigint"))
+        "e.reason_code", F.col("e.rows_fired").cast("bigint").alias("rows_fired"),
+        F.col("e.rows_sole").cast("bigint").alias("rows_sole"))
 
 
 def reject_reason_pairs(spark: SparkSession, folder: str) -> DataFrame:

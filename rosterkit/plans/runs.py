@@ -408,3 +408,19 @@ def restart_after_stop(spark: SparkSession, folder: str, stop_batch: int = 45) -
     if after:
         advance(wh, feed, after)
     return wh.read("dimension").select(*DIMENSION_COLUMNS)
+
+
+def schema_sync_file_quality(spark: SparkSession, folder: str, split_batch: int = 45) -> DataFrame:
+    """Merge into a file-quality table whose earlier layout lacks the high-water column.
+
+    The earlier state (files of batches up to ``split_batch``, without
+    ``max_silver_loaded_at``) is synced to the current columns, and since it has no
+    mark every file is recounted at the latest run.
+    """
+    from rosterkit.plans.delivery import file_quality_merge
+    from rosterkit.operators.transforms import ts_literal
+    s = one_shot(spark, folder)
+    early_ts = [r for r in delivery_log(spark, folder) if r.batch_id == split_batch][0].run_ts
+    old = layers.file_quality_rows(s.validated.filter(F.col("batch_id") <= split_batch), ts_literal(early_ts))
+    prev = old.drop("max_silver_loaded_at")
+    return file_quality_merge(s.validated, prev, s.inputs.last_run_ts)
