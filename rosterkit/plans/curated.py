@@ -2,10 +2,17 @@
 
 The whole feed is treated as one delivery processed at the latest run time of the
 delivery log. Each ``build_*`` job writes its table (full refresh) and returns it.
+
+The validated table is the shared intermediate: clean, rejects, file quality and
+the dimension all derive from it. It is written once per session and landing
+folder and read back by every later job, instead of re-running standardisation
+and the rules inside each of them.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,15 +27,21 @@ class OneShot:
     """Lazy curated tables of a one-shot build."""
 
     inputs: RosterInputs
+    shared: Callable[[], DataFrame] | None = None
 
     @cached_property
     def bronze(self) -> DataFrame:
         return layers.bronze_rows(self.inputs.feed, self.inputs.run_ts)
 
     @cached_property
-    def validated(self) -> DataFrame:
+    def validated_plan(self) -> DataFrame:
+        """The validated rows as a plan over the landing feed (not written)."""
         return layers.validated_rows(self.bronze, self.inputs.run_ts)
 
+    @cached_property
+    def validated(self) -> DataFrame:
+        return self.validated_plan if self.shared is None else self.shared()
+
     @cached_property
     def rejects(self) -> DataFrame:
         return layers.reject_rows(self.validated, self.inputs.run_ts)
@@ -50,8 +63,31 @@ class OneShot:
         return layers.reject_summary_rows(self.rejects, self.inputs.run_ts)
 
 
-def one_shot(spark: SparkSession, folder: str) -> OneShot:
-    return OneShot(load_inputs(spark, folder))
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(folder: str) -> tuple:
+    try:
+        st = os.stat(f"{folder}/provider_feed.parquet")
+        return (st.st_mtime_ns, st.st_size)
+    except OSError:
+        return ()
+
+
+def one_shot(spark: SparkSession, folder: str, share_validated: bool = True) -> OneShot:
+    """The one-shot build of ``folder``; the validated table is written once and reused."""
+    build = OneShot(load_inputs(spark, folder))
+    if not share_validated:
+        return build
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), _fingerprint(folder))
+
+    def shared() -> DataFrame:
+        if key not in _SHARED:
+            _SHARED[key] = materialize(spark, build.validated_plan, "validated-shared")
+        return _SHARED[key]
+
+    build.shared = shared
+    return build
 
 
 def build_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +97,7 @@ def build_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Validated: every bronze record standardised, with its reason codes and validity."""
-    return materialize(spark, one_shot(spark, folder).validated, "validated")
+    return one_shot(spark, folder).validated
 
 
 def build_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rosterkit.schemas import FEED_COLUMNS, FEED_WIDTHS
 CONTRACT_HEADER = ",".join(FEED_COLUMNS)
 
 # A comma separates fields when an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 # A field is either unquoted without quotes, or wholly quoted with doubled inner quotes.
 _WELL_FORMED = r'^(?:[^"]*|"(?:[^"]|"")*")\z'
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -59,26 +59,29 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     stripped = lines.select(F.col("source_file_name").alias("landing_file"), "line_no",
                             strip_line(F.col("line_text")).alias("text"))
     first = stripped.groupBy("landing_file").agg(F.min("line_no").alias("header_no"))
-    tagged = stripped.join(first, "landing_file")
-    headers = tagged.filter(F.col("line_no") == F.col("header_no")).select(
-        "landing_file", "line_no", F.when(F.col("text") != F.lit(CONTRACT_HEADER), F.lit("header")).alias("reason"))
-    body = tagged.filter((F.col("line_no") > F.col("header_no")) & (F.col("text") != ""))
-    fields = body.select("landing_file", "line_no", split_fields(F.col("text")).alias("raw"))
+    tagged = stripped.join(first, "landing_file").filter(
+        (F.col("line_no") == F.col("header_no")) | (F.col("text") != ""))
+    is_header = F.col("line_no") == F.col("header_no")
+    fields = tagged.select("landing_file", "line_no", is_header.alias("is_header"),
+                           (F.col("text") == F.lit(CONTRACT_HEADER)).alias("header_ok"),
+                           split_fields(F.col("text")).alias("raw"))
     values = [unquote(F.get(F.col("raw"), i)).alias(c) for i, c in enumerate(FEED_COLUMNS)]
-    parsed = fields.select("landing_file", "line_no", "raw", *values)
+    parsed = fields.select("landing_file", "line_no", "is_header", "header_ok", "raw", *values)
     ts = parse_timestamp(F.col("ingested_at"))
     quoting_ok = F.forall("raw", lambda f: f.rlike(_WELL_FORMED))
     checks = [(F.size("raw") != len(FEED_COLUMNS), "field_count"), (~quoting_ok, "bad_quoting"),
               (F.col("ingested_at").isNotNull() & ts.isNull(), "bad_timestamp")]
     checks += [(F.length(c) > w, f"too_wide:{c}") for c, w in FEED_WIDTHS.items()]
-    reason = F.coalesce(*[F.when(cond, F.lit(name)) for cond, name in checks])
+    body_reason = F.coalesce(*[F.when(cond, F.lit(name)) for cond, name in checks])
+    reason = F.when(F.col("is_header"), F.when(~F.col("header_ok"), F.lit("header"))).otherwise(body_reason)
     judged = parsed.withColumn("reason", reason).withColumn("ingested_at", ts)
-    bad_lines = judged.filter(F.col("reason").isNotNull()).select("landing_file", "line_no", "reason").unionByName(
-        headers.filter(F.col("reason").isNotNull()))
-    failed = (bad_lines.groupBy("landing_file")
-              .agg(F.min_by(F.struct("line_no", "reason"), "line_no").alias("f"))
-              .select("landing_file", F.col("f.line_no").alias("line_no"), F.col("f.reason").alias("reason")))
-    records = (judged.join(failed.select("landing_file"), "landing_file", "left_anti")
+    # Verdicts come from an aggregate over every line (no filter on the parsed values,
+    # which the optimizer would otherwise re-evaluate line by line below the projection).
+    first_bad = F.min_by(F.struct("line_no", "reason"), F.when(F.col("reason").isNotNull(), F.col("line_no")))
+    verdicts = judged.groupBy("landing_file").agg(first_bad.alias("f"))
+    failed = verdicts.filter(F.col("f").isNotNull()).select(
+        "landing_file", F.col("f.line_no").alias("line_no"), F.col("f.reason").alias("reason"))
+    records = (judged.filter(~F.col("is_header")).join(failed.select("landing_file"), "landing_file", "left_anti")
                      .select("landing_file", F.col("line_no").cast("int").alias("line_no"), *FEED_COLUMNS))
     return records, failed
 
