@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterkit.plans import layers
 from rosterkit.plans.inputs import RosterInputs, load_inputs, materialize
+from rosterkit.sources.landing import spread_for_cpu
 
 
 @dataclass
@@ -36,7 +37,7 @@ class OneShot:
     @cached_property
     def validated_plan(self) -> DataFrame:
         """The validated rows as a plan over the landing feed (not written)."""
-        return layers.validated_rows(self.bronze, self.inputs.run_ts)
+        return layers.validated_rows(spread_for_cpu(self.bronze, "bronze_record_key"), self.inputs.run_ts)
 
     @cached_property
     def validated(self) -> DataFrame:

@@ -29,6 +29,7 @@ from rosterkit.operators.ranking import ranking_key
 from rosterkit.operators.transforms import ts_literal
 from rosterkit.plans import layers
 from rosterkit.plans.warehouse import Warehouse
+from rosterkit.sources.landing import spread_for_cpu
 from rosterkit.session import new_work_folder
 from rosterkit.operators.transforms import union_all
 from rosterkit.schemas import (
@@ -77,6 +78,7 @@ def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFr
     re-sent under a loaded key is ignored.
     """
     keyed = layers.bronze_key(feed.join(runs_df.select("batch_id"), "batch_id", "left_semi"))
+    keyed = spread_for_cpu(keyed, "bronze_record_key")
     fresh = new_rows_only(keyed, wh.read("bronze"), "bronze_record_key")
     if len(runs) > 1:
         first = fresh.groupBy("bronze_record_key").agg(F.min("batch_id").alias("batch_id"))
@@ -90,6 +92,7 @@ def load_validated(wh: Warehouse, runs: list[Run]) -> None:
     if bronze is None:
         return
     todo = after_high_water(bronze, "loaded_at", high_water_mark(wh.read("validated"), "loaded_at"))
+    todo = spread_for_cpu(todo, "bronze_record_key")
     wh.append("validated", layers.validated_rows(todo, _stamp("loaded_at", runs[0].run_ts)))
 
 

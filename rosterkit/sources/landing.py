@@ -20,6 +20,16 @@ def read_landing(spark: SparkSession, location: str, contract: Sequence[str] = F
     return df.select(*[F.col(c) for c in list(contract) + list(extra)])
 
 
+def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over the default parallelism when a scan yields fewer partitions.
+
+    Validation is CPU-heavy per row; a landing of a few large row groups would
+    otherwise run it on a few cores. A scan of many files is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df
+
+
 def read_batches(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """The delivery log: one row per landing batch with its run id and run time."""
     df = spark.table(location) if fmt == "table" else spark.read.format(fmt).load(location)
