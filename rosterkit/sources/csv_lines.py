@@ -37,7 +37,7 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field text: outer quotes removed and doubled quotes undone; empty becomes NULL."""
-    text = F.when(field.rlike(r'^".*"\z') & (F.length(field) >= 2),
+    text = F.when(field.rlike(r'(?s)^".*"\z') & (F.length(field) >= 2),
                   F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')).otherwise(field)
     return F.nullif(text, F.lit(""))
 

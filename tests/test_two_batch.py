@@ -1,0 +1,102 @@
+"""Two deliveries run as daily jobs, then the second again: counts, winners, history and audit."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from rosterkit.plans.delivery import advance
+from rosterkit.plans.warehouse import Warehouse
+from rosterkit.session import new_work_folder
+from tests import scenario as S
+
+TABLES = ["bronze", "validated", "clean", "rejects", "dimension", "file_quality", "reject_summary", "history",
+          "row_count_audit"]
+
+
+def sizes(wh):
+    return {t: wh.read(t).count() for t in TABLES}
+
+
+@pytest.fixture(scope="module")
+def states(spark):
+    wh = Warehouse(spark, new_work_folder(spark, "two-batch"))
+    feed = S.feed(spark, S.BATCH_1 + S.BATCH_2)
+    out = []
+    for run in (S.RUN_1, S.RUN_2, S.RUN_2_AGAIN):
+        advance(wh, feed, [run])
+        out.append((sizes(wh), wh.pin()))
+    return out
+
+
+def test_counts_after_each_run(states):
+    first, second, again = (s for s, _ in states)
+    assert first == dict(bronze=5, validated=5, clean=2, rejects=2, dimension=2, file_quality=2, reject_summary=2,
+                         history=2, row_count_audit=5)
+    assert second == dict(bronze=9, validated=9, clean=3, rejects=3, dimension=3, file_quality=3, reject_summary=3,
+                          history=5, row_count_audit=10)
+    assert again == {**second, "row_count_audit": 15}
+
+
+def test_winners_and_display_names(states):
+    _, wh = states[0]
+    dim = {r["npi"]: r for r in wh.read("dimension").collect()}
+    assert dim["1234567893"]["provider_id"] == "P005"
+    assert dim["1987654321"]["provider_display_name"] == "North Shore Clinic Llc"
+    assert dim["1234567893"]["zip5"] == "02110"
+    _, wh = states[1]
+    dim = {r["npi"]: r for r in wh.read("dimension").collect()}
+    assert dim["1234567893"]["address_line_1"] == "40 Beacon St"
+    assert dim["1987654321"]["network_status"] == "TERMINATED"
+    assert dim["1555666777"]["provider_display_name"] == "Raj Patel"
+
+
+def test_file_quality(states):
+    _, wh = states[1]
+    fq = {r["source_file_name"]: (r["total_records"], r["accepted_records"], r["rejected_records"], r["reject_rate"])
+          for r in wh.read("file_quality").collect()}
+    assert fq == {S.FILE_A: (4, 2, 2, Decimal("0.5000")), S.FILE_B: (1, 1, 0, Decimal("0.0000")),
+                  S.FILE_C: (4, 3, 1, Decimal("0.2500"))}
+
+
+def test_rejects_reasons(states):
+    _, wh = states[1]
+    reasons = {r["provider_id"]: r["reject_reason_text"] for r in wh.read("rejects").collect()}
+    assert reasons == {"P003": "NPI_NULL", "P004": "TIN_NOT_9_DIGITS|INVALID_EMAIL", "P007": "TIN_NOT_9_DIGITS"}
+
+
+def test_history_versions(states):
+    _, wh = states[1]
+    h = wh.read("history")
+    assert h.filter(F.col("valid_to").isNull()).count() == 3
+    per_npi = {r["npi"]: r["n"] for r in h.groupBy("npi").agg(F.count("*").alias("n")).collect()}
+    assert per_npi == {"1234567893": 2, "1987654321": 2, "1555666777": 1}
+    closed = h.filter(F.col("valid_to").isNotNull()).select("valid_to").distinct().collect()
+    assert [r["valid_to"] for r in closed] == [S.RUN_2.run_ts]
+
+
+def test_rerun_changes_no_business_table(states):
+    (_, before), (_, after) = states[1], states[2]
+    for t in TABLES:
+        if t in ("row_count_audit", "reject_summary"):
+            continue
+        a, b = before.read(t), after.read(t)
+        assert a.exceptAll(b.select(*a.columns)).count() == 0 and b.select(*a.columns).exceptAll(a).count() == 0, t
+
+
+def test_second_batch_alone(spark):
+    wh = Warehouse(spark, new_work_folder(spark, "batch-2-alone"))
+    advance(wh, S.feed(spark, S.BATCH_2), [S.RUN_2])
+    assert (wh.read("validated").count(), wh.read("clean").count(), wh.read("rejects").count(),
+            wh.read("dimension").count()) == (4, 3, 1, 3)
+
+
+def test_one_pass_equals_run_by_run(spark, states):
+    _, loop = states[1]
+    wh = Warehouse(spark, new_work_folder(spark, "two-batch-once"))
+    advance(wh, S.feed(spark, S.BATCH_1 + S.BATCH_2), [S.RUN_1, S.RUN_2])
+    for t in TABLES:
+        a, b = loop.read(t), wh.read(t)
+        assert a.exceptAll(b.select(*a.columns)).count() == 0 and b.select(*a.columns).exceptAll(a).count() == 0, t
