@@ -424,3 +424,13 @@ def schema_sync_file_quality(spark: SparkSession, folder: str, split_batch: int
     old = layers.file_quality_rows(s.validated.filter(F.col("batch_id") <= split_batch), ts_literal(early_ts))
     prev = old.drop("max_silver_loaded_at")
     return file_quality_merge(s.validated, prev, s.inputs.last_run_ts)
+
+
+def gate_failures_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of each quality-gate check on the curated tables as they stood after every run."""
+    from rosterkit.plans.gate_timeline import gate_timeline, table_changes
+    wh, result = replay_with_changes(spark, folder)
+    changes = table_changes(wh.read("validated"), wh.read("bronze"), wh.read("rejects"), result.clean_events,
+                            result.dimension_states)
+    return gate_timeline(changes, F.broadcast(load_inputs(spark, folder).batches)).withColumn(
+        "passed", F.col("failures") == 0)
