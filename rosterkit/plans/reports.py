@@ -100,24 +100,23 @@ def reject_rate_by_system_day(spark: SparkSession, folder: str) -> DataFrame:
 def superseded_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records that lost to another record of their NPI, with the winner.
 
-    Each valid row is compared with its NPI's winner through one join on NPI (adaptive
-    execution splits a hot NPI's partition). Copies identical to the winner yield one
-    row per extra copy.
+    Identical valid rows are first counted together (a map-side combined group-by,
+    so a hot NPI's many rows shrink before the shuffle); each distinct row then meets
+    its NPI's winner in one join and is emitted once per copy, or once per extra copy
+    when it is the winner itself.
     """
     s = one_shot(spark, folder)
     valid = s.validated.filter("is_valid_record").select(*CLEAN_COLUMNS)
+    copies = valid.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     winners = s.clean.select(F.col("npi"), F.struct(*CLEAN_COLUMNS).alias("w"))
-    joined = valid.select("npi", F.struct(*CLEAN_COLUMNS).alias("r")).join(winners, "npi", "inner")
-    same = F.col("r").eqNullSafe(F.col("w"))
-    losers = joined.filter(~same).select("r", "w")
-    copies = (joined.filter(same).groupBy("npi").agg(F.count(F.lit(1)).alias("n"), F.first("w").alias("w"))
-                    .filter(F.col("n") > 1)
-                    .select(F.explode(F.array_repeat(F.col("w"), (F.col("n") - 1).cast("int"))).alias("r"), "w"))
-    both = losers.unionByName(copies)
-    return both.select(F.col("r.bronze_record_key").alias("bronze_record_key"), F.col("r.npi").alias("npi"),
-                       F.col("r.ingested_at").alias("ingested_at"), F.col("r.source_system").alias("source_system"),
-                       F.col("w.bronze_record_key").alias("winner_bronze_record_key"),
-                       F.col("w.ingested_at").alias("winner_ingested_at"))
+    joined = copies.select("npi", F.struct(*CLEAN_COLUMNS).alias("r"), "_n").join(winners, "npi", "inner")
+    lost = F.when(F.col("r").eqNullSafe(F.col("w")), F.col("_n") - 1).otherwise(F.col("_n")).cast("int")
+    rows = joined.select(F.explode(F.array_repeat(F.struct("r", "w"), lost)).alias("p"))
+    return rows.select(F.col("p.r.bronze_record_key").alias("bronze_record_key"), F.col("p.r.npi").alias("npi"),
+                       F.col("p.r.ingested_at").alias("ingested_at"),
+                       F.col("p.r.source_system").alias("source_system"),
+                       F.col("p.w.bronze_record_key").alias("winner_bronze_record_key"),
+                       F.col("p.w.ingested_at").alias("winner_ingested_at"))
 
 
 def npi_tin_conflicts(spark: SparkSession, folder: str) -> DataFrame:
