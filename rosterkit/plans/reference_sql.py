@@ -29,17 +29,20 @@ _TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
     "zip5", "phone", "email", "network_status", "source_system", "source_file_name", "source_record_number",
     "ingested_at", "bronze_record_key", "silver_loaded_at"])
 
-ONE_SHOT_CTE = f"""
+def _curation_cte(bronze_from: str, bronze_stamp: str, silver_stamp: str, gold_stamp: str) -> str:
+    """CTEs bronze, std, checked, validated, clean and dimension over the rows of ``bronze_from``."""
+    return f"""
 WITH run AS (SELECT max(run_ts) AS run_ts FROM feed_batches),
+{bronze_from}
 bronze AS (
   SELECT provider_id, npi, tin, provider_first_name, provider_last_name, organization_name,
          upper(provider_type) AS provider_type, upper(taxonomy_code) AS taxonomy_code,
          upper(credential) AS credential, upper(gender) AS gender, address_line_1, address_line_2, city,
          upper(state) AS state, zip_code, phone, lower(email) AS email, upper(network_status) AS network_status,
          source_system, source_file_name, CAST(source_record_number AS INTEGER) AS source_record_number,
-         ingested_at, {_key('source_system', 'source_file_name', 'source_record_number')} AS bronze_record_key,
-         (SELECT run_ts FROM run) AS loaded_at, batch_id
-  FROM provider_feed),
+         ingested_at, bronze_record_key,
+         {bronze_stamp} AS loaded_at, batch_id
+  FROM landed),
 std AS (
   SELECT bronze_record_key, provider_id, nullif({_digits('npi')}, '') AS npi, nullif({_digits('tin')}, '') AS tin,
          {_title('provider_first_name')} AS provider_first_name, {_title('provider_last_name')} AS provider_last_name,
@@ -68,7 +71,7 @@ checked AS (
   FROM std),
 validated AS (
   SELECT {_key('npi', 'tin', 'provider_id')} AS provider_sk, *, array_to_string(reasons, '|') AS reason_text,
-         len(reasons) = 0 AS is_valid_record, (SELECT run_ts FROM run) AS silver_loaded_at
+         len(reasons) = 0 AS is_valid_record, {silver_stamp} AS silver_loaded_at
   FROM checked),
 clean AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -86,10 +89,26 @@ dimension AS (
               ELSE organization_name END AS provider_display_name,
          provider_first_name, provider_last_name, organization_name, taxonomy_code, credential, gender,
          network_status, address_line_1, address_line_2, city, state, zip5, phone, email, source_system,
-         ingested_at AS source_ingested_at, silver_loaded_at, (SELECT run_ts FROM run) AS gold_loaded_at
+         ingested_at AS source_ingested_at, silver_loaded_at, {gold_stamp} AS gold_loaded_at
   FROM clean)
 """
 
+
+_KEYED = f"""keyed AS (SELECT *, {_key('source_system', 'source_file_name', 'source_record_number')} AS bronze_record_key
+               FROM provider_feed),"""
+
+# The whole feed as one delivery at the latest run time.
+ONE_SHOT_CTE = _curation_cte(_KEYED + "\nlanded AS (SELECT * FROM keyed),", "(SELECT run_ts FROM run)",
+                             "(SELECT run_ts FROM run)", "(SELECT run_ts FROM run)")
+
+# Every delivery in turn: a row is loaded by the first batch holding its key and
+# stamped with that batch's run time; later layers keep the row's own stamp.
+REPLAY_CTE = _curation_cte(_KEYED + """
+firsts AS (SELECT bronze_record_key, min(batch_id) AS first_batch FROM keyed GROUP BY 1),
+landed AS (SELECT k.*, b.run_ts AS _run_ts FROM keyed k
+           JOIN firsts f ON k.bronze_record_key = f.bronze_record_key AND k.batch_id = f.first_batch
+           JOIN feed_batches b ON b.batch_id = k.batch_id),""", "_run_ts", "loaded_at", "silver_loaded_at")
+
 BRONZE_SQL = ONE_SHOT_CTE + "SELECT * FROM bronze"
 
 STANDARDIZED_FIELDS_SQL = ONE_SHOT_CTE + """
@@ -186,3 +205,44 @@ WHERE coalesce(trim(provider_display_name, ' '), '') = ''"""
 
 SUPERSEDED_COUNT_SQL = ONE_SHOT_CTE + """
 SELECT (SELECT count(*) FROM validated WHERE is_valid_record) - (SELECT count(*) FROM clean) AS n"""
+
+INCREMENTAL_BRONZE_SQL = REPLAY_CTE + "SELECT * FROM bronze"
+
+INCREMENTAL_CLEAN_SQL = REPLAY_CTE + "SELECT * FROM clean"
+
+INCREMENTAL_DIMENSION_SQL = REPLAY_CTE + "SELECT * FROM dimension"
+
+INCREMENTAL_FILE_QUALITY_SQL = REPLAY_CTE + f"""
+SELECT source_system, source_file_name, {_key('source_system', 'source_file_name')} AS provider_quality_key,
+       count(*) AS total_records, count(*) FILTER (WHERE is_valid_record) AS accepted_records,
+       count(*) FILTER (WHERE NOT is_valid_record) AS rejected_records,
+       CAST(((count(*) FILTER (WHERE NOT is_valid_record)) * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000
+         AS reject_rate,
+       max(silver_loaded_at) AS max_silver_loaded_at, max(silver_loaded_at) AS gold_loaded_at
+FROM validated WHERE source_system IS NOT NULL AND source_file_name IS NOT NULL
+GROUP BY source_system, source_file_name"""
+
+INCREMENTAL_REJECT_SUMMARY_SQL = REPLAY_CTE + f"""
+SELECT source_system, source_file_name, reason_text AS reject_reason_text,
+       {_key('source_system', 'source_file_name', 'reason_text')} AS audit_key,
+       count(*) AS rejected_record_count, (SELECT run_ts FROM run) AS audited_at
+FROM validated WHERE NOT is_valid_record GROUP BY source_system, source_file_name, reason_text"""
+
+IMPACTED_NPIS_SQL = REPLAY_CTE + """
+SELECT DISTINCT batch_id, npi FROM validated WHERE is_valid_record AND npi IS NOT NULL"""
+
+ROW_COUNT_AUDIT_SQL = REPLAY_CTE + f"""
+, per_run AS (
+  SELECT b.run_id, b.run_ts,
+         (SELECT count(*) FROM bronze x WHERE x.batch_id <= b.batch_id) AS bronze,
+         (SELECT count(*) FROM validated x WHERE x.batch_id <= b.batch_id) AS validated,
+         (SELECT count(DISTINCT npi) FROM validated x WHERE x.is_valid_record AND x.batch_id <= b.batch_id) AS clean,
+         (SELECT count(*) FROM validated x WHERE NOT x.is_valid_record AND x.batch_id <= b.batch_id) AS rejects
+  FROM feed_batches b)
+SELECT run_id AS invocation_id, model_name, {_key('run_id', 'model_name')} AS audit_key, row_count,
+       run_ts AS audited_at
+FROM (SELECT run_id, run_ts, 'bronze' AS model_name, bronze AS row_count FROM per_run
+      UNION ALL SELECT run_id, run_ts, 'validated', validated FROM per_run
+      UNION ALL SELECT run_id, run_ts, 'clean', clean FROM per_run
+      UNION ALL SELECT run_id, run_ts, 'rejects', rejects FROM per_run
+      UNION ALL SELECT run_id, run_ts, 'dimension', clean FROM per_run)"""
