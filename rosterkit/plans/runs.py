@@ -237,16 +237,24 @@ def batch_split_equivalence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_records_ignored(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed rows the incremental bronze skipped because an earlier run loaded their key."""
-    feed = layers.bronze_key(load_inputs(spark, folder).feed).withColumn("_content", F.struct(*FEED_COLUMNS))
+    """Landed rows the incremental bronze skipped because an earlier run loaded their key.
+
+    A skipped row differs when no row loaded under its key has the same 22 values.
+    Contents are compared through a digest of their JSON form (NULL fields left out,
+    so NULLs compare equal) with one join, rather than collecting each key's
+    contents: rows with missing lineage all share one key.
+    """
+    digest = F.sha2(F.to_json(F.struct(*FEED_COLUMNS)), 256)
+    feed = layers.bronze_key(load_inputs(spark, folder).feed).select("bronze_record_key", "batch_id",
+                                                                    digest.alias("_digest"))
     first = feed.groupBy("bronze_record_key").agg(F.min("batch_id").alias("first_batch_id"))
     tagged = feed.join(first, "bronze_record_key")
-    loaded = (tagged.filter(F.col("batch_id") == F.col("first_batch_id")).groupBy("bronze_record_key")
-                    .agg(F.collect_set("_content").alias("_loaded")))
+    loaded = (tagged.filter(F.col("batch_id") == F.col("first_batch_id"))
+                    .select("bronze_record_key", "_digest", F.lit(True).alias("_same")).distinct())
     skipped = tagged.filter(F.col("batch_id") > F.col("first_batch_id"))
-    return (skipped.join(loaded, "bronze_record_key")
+    return (skipped.join(loaded, ["bronze_record_key", "_digest"], "left")
                    .select("bronze_record_key", "batch_id", "first_batch_id",
-                           (~F.array_contains("_loaded", F.col("_content"))).alias("differs")))
+                           F.col("_same").isNull().alias("differs")))
 
 
 def _daily_summary(wh: Warehouse, run: Run) -> dict:
