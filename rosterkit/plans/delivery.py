@@ -22,8 +22,8 @@ from rosterkit.functions import surrogate_key
 from rosterkit.operators.aggregates import quality_counts
 from rosterkit.operators.history import replay_versions, scd2_snapshot
 from rosterkit.operators.incremental import (
-    HIGH_WATER_FLOOR, after_high_water, delete_insert, high_water_mark, merge_upsert, new_rows_only,
-    restrict_to_groups, sync_columns,
+    HIGH_WATER_FLOOR, after_high_water, delete_insert, high_water_mark, impacted_keys, merge_upsert, new_rows_only,
+    restrict_to_groups, restrict_to_keys, sync_columns,
 )
 from rosterkit.operators.ranking import ranking_key
 from rosterkit.operators.transforms import ts_literal
@@ -121,7 +121,7 @@ def merge_clean(wh: Warehouse, runs: list[Run]) -> "CleanChange | None":
                     .groupBy("npi", "event_ts").agg(F.max(_winner_rank()).alias("best")))
     steps = per_run.withColumn("_initial", F.lit(False))
     if clean is not None:
-        held = clean.join(per_run.select("npi").distinct(), "npi", "left_semi")
+        held = restrict_to_keys(clean, impacted_keys(per_run, "npi"), "npi")
         steps = steps.unionByName(held.select("npi", ts_literal(HIGH_WATER_FLOOR).alias("event_ts"),
                                               _winner_rank().alias("best"), F.lit(True).alias("_initial")))
     # At most one row per NPI and run, so the window stays small even for a hot NPI.

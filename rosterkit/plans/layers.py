@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from rosterkit.functions import reason_text, surrogate_key
 from rosterkit.operators.aggregates import count_by_reason, quality_counts
 from rosterkit.operators.ranking import latest_per_key
-from rosterkit.operators.transforms import display_name, normalize_case, standardize
+from rosterkit.operators.transforms import cast_columns, display_name, normalize_case, stamp_load, standardize
 from rosterkit.operators.validation import apply_rules, split_valid
 from rosterkit.schemas import (
     BRONZE_COLUMNS, CLEAN_COLUMNS, DIMENSION_COLUMNS, FEED_COLUMNS, FILE_QUALITY_COLUMNS, LOWER_CASED,
@@ -42,26 +42,23 @@ def bronze_rows(feed: DataFrame, loaded_at: Column) -> DataFrame:
     computed from the raw text before that cast.
     """
     keyed = feed if "bronze_record_key" in feed.columns else bronze_key(feed)
-    typed = normalize_case(keyed, UPPER_CASED, LOWER_CASED).withColumn(
-        "source_record_number", F.col("source_record_number").cast("int"))
-    return typed.withColumn("loaded_at", loaded_at.cast("timestamp_ntz")).select(*BRONZE_COLUMNS)
+    typed = cast_columns(normalize_case(keyed, UPPER_CASED, LOWER_CASED), {"source_record_number": "int"})
+    return stamp_load(typed, "loaded_at", loaded_at).select(*BRONZE_COLUMNS)
 
 
 def validated_rows(bronze: DataFrame, silver_loaded_at: Column) -> DataFrame:
     """Standardise, apply the eleven rules, hash ``provider_sk`` and stamp the load."""
     std = standardize(bronze)
     checked = apply_rules(std)
-    return (checked.withColumn("provider_sk", surrogate_key("npi", "tin", "provider_id"))
-                   .withColumn("silver_loaded_at", silver_loaded_at.cast("timestamp_ntz"))
-                   .select(*VALIDATED_COLUMNS))
+    keyed = checked.withColumn("provider_sk", surrogate_key("npi", "tin", "provider_id"))
+    return stamp_load(keyed, "silver_loaded_at", silver_loaded_at).select(*VALIDATED_COLUMNS)
 
 
 def reject_rows(validated: DataFrame, rejected_at: Column) -> DataFrame:
     """Every invalid validated row with its reasons as a list and as pipe-joined text."""
     _, rejected = split_valid(validated)
-    return (rejected.withColumn("reject_reason_text", reason_text("reject_reasons"))
-                    .withColumn("rejected_at", rejected_at.cast("timestamp_ntz"))
-                    .select(*REJECT_COLUMNS))
+    texts = rejected.withColumn("reject_reason_text", reason_text("reject_reasons"))
+    return stamp_load(texts, "rejected_at", rejected_at).select(*REJECT_COLUMNS)
 
 
 def clean_rows(validated: DataFrame) -> DataFrame:

@@ -62,6 +62,7 @@ def test_is_blank(spark, raw, expected):
     assert one(spark, is_blank("v"), raw) is expected
 
 
+# A made-up, valid provider row; each case below changes one thing in it.
 BASE = dict(provider_id="P1", npi="1234567890", tin="123456789", provider_first_name="Ana", provider_last_name="Diaz",
             organization_name=None, provider_type="INDIVIDUAL", taxonomy_code="207Q00000X", credential="MD",
             gender="F", address_line_1="1 Main St", address_line_2=None, city="Boston", state="MA",
