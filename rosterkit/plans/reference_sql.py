@@ -246,3 +246,24 @@ FROM (SELECT run_id, run_ts, 'bronze' AS model_name, bronze AS row_count FROM pe
       UNION ALL SELECT run_id, run_ts, 'clean', clean FROM per_run
       UNION ALL SELECT run_id, run_ts, 'rejects', rejects FROM per_run
       UNION ALL SELECT run_id, run_ts, 'dimension', clean FROM per_run)"""
+
+INCREMENTAL_FILE_COUNTS_SQL = REPLAY_CTE + """
+SELECT source_system, source_file_name, count(*) AS total_records,
+       count(*) FILTER (WHERE is_valid_record) AS accepted_records,
+       count(*) FILTER (WHERE NOT is_valid_record) AS rejected_records,
+       CAST(((count(*) FILTER (WHERE NOT is_valid_record)) * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000
+         AS reject_rate
+FROM validated WHERE source_system IS NOT NULL AND source_file_name IS NOT NULL
+GROUP BY source_system, source_file_name"""
+
+# Every landed row (no key rule) by UTC ingest day, dropping rows older than the
+# newest ingest time of earlier batches minus 48 hours.
+DAILY_REJECT_COUNTS_SQL = ONE_SHOT_CTE + """
+, newest AS (SELECT batch_id, max(ingested_at) AS m FROM provider_feed GROUP BY 1),
+marks AS (SELECT n.batch_id, (SELECT max(p.m) FROM newest p WHERE p.batch_id < n.batch_id) - INTERVAL 48 HOUR AS mark
+          FROM newest n)
+SELECT date_trunc('day', v.ingested_at) AS window_start, v.source_system, count(*) AS total_records,
+       count(*) FILTER (WHERE NOT v.is_valid_record) AS rejected_records
+FROM validated v LEFT JOIN marks k ON v.batch_id = k.batch_id
+WHERE v.ingested_at IS NOT NULL AND (k.mark IS NULL OR v.ingested_at >= k.mark)
+GROUP BY 1, 2"""
