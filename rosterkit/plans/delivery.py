@@ -230,18 +230,26 @@ def extend_history(wh: Warehouse, runs: list[Run], dim_states: DataFrame | None)
 
     A single run compares the whole dimension with the open versions. Several runs
     replay the dimension's upserts run by run, which equals a snapshot after each run
-    as long as the history was current when the window started.
+    as long as the history was current when the window started. Only open versions
+    are read and rewritten; versions closed by the window are appended to the closed
+    part first, skipping any an interrupted earlier attempt already appended.
     """
     dim = wh.read("dimension")
     if dim is None:
         return
-    history = wh.read("history")
+    open_rows = wh.read("history_open")
     if len(runs) == 1 or dim_states is None:
-        nxt = scd2_snapshot(history, dim.select(*DIMENSION_COLUMNS), "npi", TRACKED_COLUMNS, runs[-1].run_ts)
+        nxt = scd2_snapshot(open_rows, dim.select(*DIMENSION_COLUMNS), "npi", TRACKED_COLUMNS, runs[-1].run_ts)
     else:
         states = dim_states.select("row.*", F.col("event_ts").alias("_state_ts"))
-        nxt = replay_versions(history, states, "npi", TRACKED_COLUMNS)
-    wh.write("history", nxt)
+        nxt = replay_versions(open_rows, states, "npi", TRACKED_COLUMNS)
+    closed_now = nxt.filter(F.col("valid_to").isNotNull())
+    closed = wh.read("history_closed")
+    if closed is not None:
+        recent = closed.filter(F.col("valid_to") >= ts_literal(runs[0].run_ts)).select("npi", "valid_from")
+        closed_now = closed_now.join(recent, ["npi", "valid_from"], "left_anti")
+    wh.append("history_closed", closed_now)
+    wh.write("history_open", nxt.filter(F.col("valid_to").isNull()))
 
 
 def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame,

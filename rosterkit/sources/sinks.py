@@ -75,3 +75,19 @@ def write_version(df: DataFrame, table_path: str, fmt: str = "parquet") -> str:
     df.write.mode("errorifexists").format(fmt).save(folder)
     return folder
 
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet data files directly below ``path`` (for pinning an insert-only table)."""
+    local = _local(path)
+    if local is not None:
+        if not os.path.isdir(local):
+            return []
+        return sorted(f"{path}/{n}" for n in os.listdir(local) if n.endswith(".parquet"))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(hpath)
+                  if st.isFile() and st.getPath().getName().endswith(".parquet"))
