@@ -45,7 +45,7 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, key: str | Sequenc
     if target is None:
         return source
     keys = _keys(key)
-    kept = target.join(source.select(*keys), on=keys, how="left_anti")
+    kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(source)
 
 
@@ -54,7 +54,8 @@ def delete_insert(target: DataFrame | None, source: DataFrame, key: str | Sequen
     if target is None:
         return source
     keys = _keys(key)
-    return target.join(source.select(*keys), on=keys, how="left_anti").unionByName(source)
+    kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*target.columns)
+    return kept.unionByName(source)
 
 
 def sync_columns(target: DataFrame, source_schema: T.StructType) -> tuple[DataFrame, list[str]]:
@@ -88,12 +89,12 @@ def new_rows_only(df: DataFrame, target: DataFrame | None, key: str | Sequence[s
     if target is None:
         return df
     keys = _keys(key)
-    return df.join(target.select(*keys), on=keys, how="left_anti")
+    return df.join(target.select(*keys), on=keys, how="left_anti").select(*df.columns)
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Semi join: every row of ``df`` whose key is in ``keys``."""
-    return df.join(keys, on=_keys(on), how="left_semi")
+    return df.join(keys, on=_keys(on), how="left_semi").select(*df.columns)
 
 
 restrict_to_groups = restrict_to_keys

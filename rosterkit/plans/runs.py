@@ -20,7 +20,10 @@ from rosterkit.plans.delivery import Run, advance
 from rosterkit.plans.dq import run_gate
 from rosterkit.plans.inputs import load_inputs
 from rosterkit.plans.warehouse import Warehouse
-from rosterkit.schemas import AUDITED_TABLES, CLEAN_COLUMNS, DIMENSION_COLUMNS, FEED_COLUMNS, TRACKED_COLUMNS
+from rosterkit.schemas import (
+    AUDITED_TABLES, BRONZE_COLUMNS, CLEAN_COLUMNS, DIMENSION_COLUMNS, FEED_COLUMNS, FILE_QUALITY_COLUMNS,
+    HISTORY_COLUMNS, REJECT_COLUMNS, REJECT_SUMMARY_COLUMNS, TRACKED_COLUMNS, VALIDATED_COLUMNS,
+)
 from rosterkit.session import new_work_folder
 
 _REPLAYS: dict[tuple, tuple] = {}
@@ -65,17 +68,17 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def incremental_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after every delivery: only records whose key no earlier run loaded."""
-    return _read(spark, folder, "bronze")
+    return _read(spark, folder, "bronze").select(*BRONZE_COLUMNS)
 
 
 def incremental_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Validated after every delivery: each bronze record validated once, in its loading run."""
-    return _read(spark, folder, "validated")
+    return _read(spark, folder, "validated").select(*VALIDATED_COLUMNS)
 
 
 def incremental_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine after every delivery."""
-    return _read(spark, folder, "rejects")
+    return _read(spark, folder, "rejects").select(*REJECT_COLUMNS)
 
 
 def incremental_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,17 +93,17 @@ def incremental_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     """File-quality facts after every delivery; touched files recounted over all their rows."""
-    return _read(spark, folder, "file_quality")
+    return _read(spark, folder, "file_quality").select(*FILE_QUALITY_COLUMNS)
 
 
 def incremental_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reject summary as refreshed after the last delivery."""
-    return _read(spark, folder, "reject_summary")
+    return _read(spark, folder, "reject_summary").select(*REJECT_SUMMARY_COLUMNS)
 
 
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of the dimension across all runs."""
-    return _read(spark, folder, "history")
+    return _read(spark, folder, "history").select(*HISTORY_COLUMNS)
 
 
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +114,7 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Which NPIs each run inserted into or updated in the dimension."""
-    return _read(spark, folder, "dimension_changes")
+    return _read(spark, folder, "dimension_changes").select("batch_id", "npi", "change_type", "changed_tracked")
 
 
 def impacted_npis_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +434,7 @@ def schema_sync_file_quality(spark: SparkSession, folder: str, split_batch: int
     early_ts = [r for r in delivery_log(spark, folder) if r.batch_id == split_batch][0].run_ts
     old = layers.file_quality_rows(s.validated.filter(F.col("batch_id") <= split_batch), ts_literal(early_ts))
     prev = old.drop("max_silver_loaded_at")
-    return file_quality_merge(s.validated, prev, s.inputs.last_run_ts)
+    return file_quality_merge(s.validated, prev, s.inputs.last_run_ts).select(*FILE_QUALITY_COLUMNS)
 
 
 def gate_failures_per_run(spark: SparkSession, folder: str) -> DataFrame:
