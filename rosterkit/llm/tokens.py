@@ -15,27 +15,44 @@ from functools import lru_cache
 
 #: White space other than the blank and the line feed.
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
+#: A word of Latin letters and what may follow it: surely one pre-token each.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?#*$%&|<>]*)")
 SURE_CUT = re.compile(r"(?<=\S) (?=\S)")
 LONGEST_KEPT = 64
 
 
 class Memory(dict):
-    """Computes missing values; forgets all but ``fixed`` once it holds ``room`` entries."""
+    """Computes missing values and remembers ``room`` to twice as many, the lately used ones, besides ``fixed``."""
 
     def __init__(self, compute, fixed: dict | None = None, room: int = 300_000):
         super().__init__(fixed or {})
-        self.compute, self.fixed, self.room = compute, fixed or {}, room
+        self.compute, self.fixed, self.room, self.older = compute, fixed or {}, room, {}
 
     def __missing__(self, key: str):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= LONGEST_KEPT:
             if len(self) >= self.room + len(self.fixed):
+                self.older = dict(self)
                 self.clear()
                 self.update(self.fixed)
             self[key] = value
         return value
 
 
+class ByteLetters(dict):
+    """For ``str.translate``: each character as the byte-level alphabet of ``pre_tokenizer`` writes its bytes."""
+
+    def __init__(self, pre_tokenizer):
+        super().__init__()
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = letters = "".join(part for part, _ in self.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return letters
+
+
 def split_text(text: str) -> tuple[str, list[str]]:
     """The text's first piece, and the others.
 
@@ -75,11 +92,16 @@ class TextEncoder:
         self.in_pieces = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
                           and made["model"]["type"] == "BPE" and not made["normalizer"])
         pre, model = tokenizer.pre_tokenizer, tokenizer.model
-        words = Memory(lambda word: array("I", [t.id for t in model.tokenize(word)]).tobytes())
-        self._split = lambda text: b"".join([words[word] for word, _ in pre.pre_tokenize_str(text)])
+        self.letters = ByteLetters(pre)
+        self.words = Memory(lambda word: array("I", [t.id for t in model.tokenize(word)]).tobytes())
+        self._split = lambda text: b"".join([self.words[word] for word, _ in pre.pre_tokenize_str(text)])
         self.ids_of = Memory(self.piece_ids)
 
     def piece_ids(self, piece: str) -> bytes:
+        if plain := PLAIN.fullmatch(piece):
+            word, rest = plain.groups()
+            ids = self.words[" ".translate(self.letters) + (word if word.isascii() else word.translate(self.letters))]
+            return ids + self.words[rest] if rest else ids
         return self._split(piece if piece[0] == "\n" else " " + piece)
 
     def pieces(self, text: str) -> tuple[str, list[str]] | None:
