@@ -47,8 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, placed in sequences of 2048 tokens."""
-    return packing.pack(packing.cut_documents(docs.select("doc_id", "text"), tokenizer_file()).drop("text"))
+    """Token ids of every document, as 16-bit numbers, placed in sequences of 2048 tokens."""
+    pieces = packing.cut_documents(docs.select("doc_id", "text"), tokenizer_file(), id_bytes=2)
+    return packing.pack(pieces.drop("text"))
 
 
 STAGES = [

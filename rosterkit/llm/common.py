@@ -13,6 +13,16 @@ from rosterkit.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Rows that a Python worker gets at once: whole texts can be long.
+ROWS_AT_ONCE = 1000
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session now hands rows to Python workers in small batches."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    return df
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -10,19 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.llm.common import free_name, written
+from rosterkit.llm.common import free_name, small_batches, written
 from rosterkit.llm.tokens import encoder
 
 PLACED = "key long, length long, block long, sequence_id long, offset long, bins long, bound long"
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text", capacity: int = 2048,
-                  end_id: int = 0) -> DataFrame:
+                  end_id: int = 0, id_bytes: int = 4) -> DataFrame:
     """One row for each piece of each document: its columns, and piece, start, length and ids.
 
     A document is its whole text's token ids and then ``end_id``, so null and empty
     texts have one token. Only documents over ``capacity`` are cut: every piece but
-    the first is full. ``ids`` holds little-endian unsigned 32-bit numbers.
+    the first is full. ``ids`` holds little-endian unsigned numbers of ``id_bytes``
+    bytes; two are enough for vocabularies of up to 65,536 tokens.
     """
     end = int(end_id).to_bytes(4, "little")
 
@@ -30,19 +31,22 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = encoder(tokenizer_path)
         for batch in texts:
-            yield pd.Series([coder.ids(text or "") + end for text in batch], dtype=object)
+            whole = (coder.ids(text or "") + end for text in batch)
+            if id_bytes != 4:
+                whole = (np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes() for ids in whole)
+            yield pd.Series(list(whole), dtype=object)
 
     rows = docs.drop("piece", "start", "length", "ids")
     whole, n = free_name(rows, "whole_ids"), F.col("n_ids")
     first = (n - 1) % capacity + 1
     start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(first + (F.col("piece") - 1) * capacity)
     length = F.when(F.col("piece") == 0, first).otherwise(F.lit(capacity))
-    return (rows.withColumn(whole, ids(F.col(f"`{text_col}`")))
-            .withColumn("n_ids", (F.octet_length(whole) / 4).cast("long"))
+    return (small_batches(rows).withColumn(whole, ids(F.col(f"`{text_col}`")))
+            .withColumn("n_ids", (F.octet_length(whole) / id_bytes).cast("long"))
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / capacity).cast("int"))))
             .withColumn("start", start.cast("long")).withColumn("length", length.cast("long"))
-            .withColumn("ids", F.substring(F.col(whole), (F.col("start") * 4 + 1).cast("int"),
-                                           (F.col("length") * 4).cast("int")))
+            .withColumn("ids", F.substring(F.col(whole), (F.col("start") * id_bytes + 1).cast("int"),
+                                           (F.col("length") * id_bytes).cast("int")))
             .drop(whole, "n_ids"))
 
 

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.common import small_batches
+
 #: A chunk is two strides long, so neighbours overlap by half and cover every byte.
 STRIDE = 8
 #: Bytes of text that are scored at once.
@@ -151,4 +153,4 @@ def with_score(docs: DataFrame, net: ByteNetwork, out: str = "score", text_col:
         for batch in texts:
             yield pd.Series(shared.value.scores([t.encode() if t else b"" for t in batch]), dtype="float64")
 
-    return docs.withColumn(out, score(F.col(f"`{text_col}`")))
+    return small_batches(docs).withColumn(out, score(F.col(f"`{text_col}`")))

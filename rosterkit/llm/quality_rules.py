@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.llm.common import free_name, written
+from rosterkit.llm.common import free_name, small_batches, written
 
 SPACE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
@@ -50,7 +50,7 @@ def with_facts(docs: DataFrame, out: str = "facts", text_col: str = "text") -> D
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([facts(text) for text in texts], columns=list(FACTS), dtype="int64")
 
-    return docs.withColumn(out, measure(F.col(f"`{text_col}`")))
+    return small_batches(docs).withColumn(out, measure(F.col(f"`{text_col}`")))
 
 
 def breaks_rules(facts_col: str = "facts", fewest: int = 10, most_repeated: int = 20):
@@ -67,12 +67,13 @@ def host_rates(docs: DataFrame, host_col: str, failed_col: str) -> DataFrame:
     """
     hosts = written(docs.groupBy(F.col(f"`{host_col}`").alias("host"))
                     .agg(F.count("*").alias("documents"), F.sum(F.col(failed_col).cast("long")).alias("failures")), "hosts")
-    n, failures, spread, each = hosts.agg(
-        F.sum("documents"), F.sum("failures"), F.var_pop(F.col("failures") / F.col("documents")),
-        F.avg(1 / F.col("documents"))).first()
+    n, failures, squares, count = hosts.agg(
+        F.sum("documents"), F.sum("failures"), F.sum(F.pow("failures", F.lit(2)) / F.col("documents")), F.count("*")).first()
     mean = (failures + 1) / (n + 2) if n else 0.5
-    chance = mean * (1 - mean) * (each or 0)  # spread that the hosts' sizes alone explain
-    strength = max(1.0, mean * (1 - mean) / max((spread or 0) - chance, 1e-6) - 1)
+    chance = mean * (1 - mean)  # the variance of one document
+    # How far hosts lie apart, each document counting once, beyond what chance explains.
+    apart = (squares - 2 * mean * failures + mean**2 * n - count * chance) / n if n else 0
+    strength = max(1.0, chance / max(apart, 1e-4) - 1)
     rate = (F.col("failures") + F.lit(mean * strength)) / (F.col("documents") + F.lit(strength))
     return hosts.withColumn("failure_rate", rate)
 

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterkit.llm.common import free_name, written
+from rosterkit.llm.common import free_name, small_batches, written
 from rosterkit.llm.components import connected_components
 
 SEED = 42
@@ -41,7 +41,7 @@ def with_fingerprint(docs: DataFrame, out: str, text_col: str = "text", shingle:
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle) if text else 0 for text in texts], dtype="int64")
 
-    return docs.withColumn(out, prints(F.col(f"`{text_col}`")))
+    return small_batches(docs).withColumn(out, prints(F.col(f"`{text_col}`")))
 
 
 def near_links(prints: DataFrame, segments: int = 4) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.common import small_batches
 from rosterkit.llm.tokens import TokenCounter, encoder
 
 _counters: dict[str, TokenCounter] = {}
@@ -47,4 +48,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", o
             counter = _counters[name] = TokenCounter(encoder(tokenizer_path), table.value)
         return pd.Series([counter.count(text) if text else 0 for text in texts], dtype="int64")
 
-    return docs.withColumn(out, n_tokens(F.col(f"`{text_col}`")))
+    return small_batches(docs).withColumn(out, n_tokens(F.col(f"`{text_col}`")))

@@ -27,7 +27,7 @@ def ruled(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Colum
     A rule is (verdict, "host/path"). It fits its host and all subdomains if the path
     starts with the rule's; of equally long rules the first counts.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in reversed(sorted(rules, key=lambda r: -len(r[1]))):
         rule_host, slash, rule_path = rule.partition("/")
         fits = ((host == rule_host) | host.endswith(f".{rule_host}")) & path.startswith(slash + rule_path)
