@@ -11,7 +11,6 @@ and the rules inside each of them.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterkit.plans import layers
+from rosterkit.sources.sinks import file_stamps
 from rosterkit.plans.inputs import RosterInputs, load_inputs, materialize
 from rosterkit.sources.landing import spread_for_cpu
 
@@ -67,20 +67,13 @@ class OneShot:
 _SHARED: dict[tuple, DataFrame] = {}
 
 
-def _fingerprint(folder: str) -> tuple:
-    try:
-        st = os.stat(f"{folder}/provider_feed.parquet")
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
-        return ()
-
-
 def one_shot(spark: SparkSession, folder: str, share_validated: bool = True) -> OneShot:
     """The one-shot build of ``folder``; the validated table is written once and reused."""
     build = OneShot(load_inputs(spark, folder))
     if not share_validated:
         return build
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), _fingerprint(folder))
+    key = (spark.sparkContext.applicationId,
+           file_stamps(spark, f"{folder}/provider_feed.parquet", f"{folder}/feed_batches.parquet"))
 
     def shared() -> DataFrame:
         if key not in _SHARED:

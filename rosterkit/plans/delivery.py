@@ -5,10 +5,10 @@ warehouse in one set-based pass. With one batch it is the daily job; with many i
 replays them and yields the same tables as applying them one at a time (runs are
 told apart by their run time, carried in each row's load stamp).
 
-Every step finds its input through the target's high-water mark or key, never
-through what an earlier step of the same call returned, so a run that stopped
-part-way can simply be run again: finished steps find nothing new and unfinished
-ones pick up the rows that are waiting for them.
+Every step takes the parts of its input that its target doesn't include yet, never
+what an earlier step of the same call returned. So a run that stopped part-way, of one
+delivery or of many, can simply be run again, and a delivery may land in several parts
+under one run.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from rosterkit.functions import surrogate_key
+from rosterkit.functions import safe_rate, surrogate_key
 from rosterkit.operators.aggregates import quality_counts
-from rosterkit.operators.history import replay_versions, scd2_snapshot
+from rosterkit.operators.history import replay_versions
 from rosterkit.operators.incremental import (
     HIGH_WATER_FLOOR, after_high_water, delete_insert, high_water_mark, impacted_keys, merge_upsert, new_rows_only,
     restrict_to_groups, restrict_to_keys, sync_columns,
@@ -29,7 +29,6 @@ from rosterkit.operators.ranking import ranking_key
 from rosterkit.operators.transforms import ts_literal
 from rosterkit.plans import layers
 from rosterkit.plans.warehouse import Warehouse
-from rosterkit.sources.landing import spread_for_cpu
 from rosterkit.session import new_work_folder
 from rosterkit.operators.transforms import union_all
 from rosterkit.schemas import (
@@ -38,7 +37,7 @@ from rosterkit.schemas import (
 )
 from pyspark.sql import types as T
 
-STEPS = ("bronze", "validated", "rejects", "clean", "file_quality", "dimension")
+STEPS = ("bronze", "validated", "clean", "rejects", "file_quality", "dimension", "history")
 
 FILE_QUALITY_SCHEMA = T.StructType([
     T.StructField("source_system", T.StringType()), T.StructField("source_file_name", T.StringType()),
@@ -59,7 +58,7 @@ class Run:
 def _runs_frame(spark, runs: list[Run]) -> DataFrame:
     rows = [(r.batch_id, r.run_id, r.run_ts.isoformat(sep=" ")) for r in runs]
     df = spark.createDataFrame(rows, "batch_id bigint, run_id string, run_ts string")
-    return F.broadcast(df.withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz")))
+    return df.withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
 
 
 def _stamp(own: str, first_run: datetime) -> Column:
@@ -75,50 +74,57 @@ def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFr
     """Append every landed row whose record key no earlier run loaded.
 
     All rows of the first batch holding a key are kept, repeats included; a row
-    re-sent under a loaded key is ignored.
+    re-sent under a loaded key is ignored. Rows that the same runs have loaded
+    already, before a stop, aren't loaded again, but their keys don't block the rest of
+    a delivery that lands in parts.
     """
+    bronze = wh.read("bronze")
+    window = [ts_literal(run.run_ts) for run in runs]
     keyed = layers.bronze_key(feed.join(runs_df.select("batch_id"), "batch_id", "left_semi"))
-    keyed = spread_for_cpu(keyed, "bronze_record_key")
-    fresh = new_rows_only(keyed, wh.read("bronze"), "bronze_record_key")
+    earlier = None if bronze is None else bronze.filter(~F.col("loaded_at").isin(window))
+    fresh = new_rows_only(keyed, earlier, "bronze_record_key")
     if len(runs) > 1:
         first = fresh.groupBy("bronze_record_key").agg(F.min("batch_id").alias("batch_id"))
         fresh = fresh.join(first, ["bronze_record_key", "batch_id"], "left_semi")
     with_ts = fresh.join(runs_df.select("batch_id", F.col("run_ts").alias("_run_ts")), "batch_id")
-    wh.append("bronze", layers.bronze_rows(with_ts, F.col("_run_ts")))
+    rows = layers.bronze_rows(with_ts, F.col("_run_ts"))
+    if bronze is not None:
+        loaded = bronze.filter(F.col("loaded_at").isin(window)).select(*rows.columns)
+        if not loaded.isEmpty():
+            rows = rows.exceptAll(loaded)
+    wh.append("bronze", rows, wh.last("bronze") + 1)
 
 
 def load_validated(wh: Warehouse, runs: list[Run]) -> None:
-    bronze = wh.read("bronze")
-    if bronze is None:
-        return
-    todo = after_high_water(bronze, "loaded_at", high_water_mark(wh.read("validated"), "loaded_at"))
-    todo = spread_for_cpu(todo, "bronze_record_key")
-    wh.append("validated", layers.validated_rows(todo, _stamp("loaded_at", runs[0].run_ts)))
+    """Validate each bronze part that has no validated part yet."""
+    _derive(wh, "bronze", "validated", lambda rows: layers.validated_rows(rows, _stamp("loaded_at", runs[0].run_ts)))
 
 
 def load_rejects(wh: Warehouse, runs: list[Run]) -> None:
-    validated = wh.read("validated")
-    if validated is None:
-        return
-    todo = after_high_water(validated, "silver_loaded_at", high_water_mark(wh.read("rejects"), "rejected_at"))
-    wh.append("rejects", layers.reject_rows(todo, _stamp("silver_loaded_at", runs[0].run_ts)))
+    """Quarantine the invalid rows of each validated part that has no reject part yet."""
+    _derive(wh, "validated", "rejects", lambda rows: layers.reject_rows(rows, _stamp("silver_loaded_at", runs[0].run_ts)))
+
 
+def _derive(wh: Warehouse, source: str, target: str, make) -> None:
+    done = {part.number for part in wh.parts(target)}
+    for part in wh.parts(source):
+        if part.number not in done:
+            wh.append(target, make(wh.spark.read.parquet(part.path)), part.number)
 
-def merge_clean(wh: Warehouse, runs: list[Run]) -> "CleanChange | None":
+
+def merge_clean(wh: Warehouse, runs: list[Run]) -> None:
     """Re-rank the NPIs touched by new valid rows and upsert their winners.
 
     The current winner of an NPI stands for all its older rows, so only the new rows
-    and one row per touched NPI are ranked. Winner changes come back per NPI and run
-    time (``event_ts``, with the winning row in ``best``); they drive the dimension.
+    and one row per touched NPI are ranked. Winner changes are logged per NPI and run
+    time (``event_ts``, the winning row in ``best``, and whether the NPI is new); they
+    drive the dimension.
     """
-    validated, clean = wh.read("validated"), wh.read("clean")
+    validated, clean, upto = wh.read("validated", after=wh.mark("clean")), wh.read("clean"), wh.last("validated")
     if validated is None:
-        return None
-    first = runs[0].run_ts
-    fresh = after_high_water(validated.filter("is_valid_record"), "silver_loaded_at",
-                             high_water_mark(clean, "silver_loaded_at"))
-    per_run = (fresh.withColumn("event_ts", _stamp("silver_loaded_at", first))
-                    .groupBy("npi", "event_ts").agg(F.max(_winner_rank()).alias("best")))
+        return
+    per_run = (validated.filter("is_valid_record").withColumn("event_ts", _stamp("silver_loaded_at", runs[0].run_ts))
+                        .groupBy("npi", "event_ts").agg(F.max(_winner_rank()).alias("best")))
     steps = per_run.withColumn("_initial", F.lit(False))
     if clean is not None:
         held = restrict_to_keys(clean, impacted_keys(per_run, "npi"), "npi")
@@ -129,21 +135,11 @@ def merge_clean(wh: Warehouse, runs: list[Run]) -> "CleanChange | None":
                                 .rowsBetween(Window.unboundedPreceding, -1))
     events = (steps.withColumn("_before", before)
                    .filter(~F.col("_initial") & (F.col("_before").isNull() | (F.col("best") > F.col("_before"))))
-                   .select("npi", "event_ts", "best"))
+                   .select("npi", "event_ts", "best", F.col("_before").isNull().alias("is_new")))
     events = stage(wh, events, "clean_events")
     winners = events.groupBy("npi").agg(F.max("best").alias("best")).select("best.row.*")
-    wh.write("clean", merge_upsert(clean, winners.select(*CLEAN_COLUMNS), "npi", check_unique=False))
-    entered = events.groupBy("npi").agg(F.min("event_ts").alias("event_ts"))
-    if clean is not None:
-        entered = entered.join(clean.select("npi"), "npi", "left_anti")
-    return CleanChange(before=clean, events=events, entered=entered)
-
-
-@dataclass
-class CleanChange:
-    before: DataFrame | None
-    events: DataFrame
-    entered: DataFrame
+    wh.write("clean", merge_upsert(clean, winners.select(*CLEAN_COLUMNS), "npi", check_unique=False), upto,
+             clean_events=events)
 
 
 def stage(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
@@ -153,46 +149,50 @@ def stage(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
     return wh.spark.read.parquet(folder)
 
 
-def merge_dimension(wh: Warehouse, runs: list[Run], change: "CleanChange | None") -> DataFrame | None:
-    """Upsert the clean rows newer than the dimension's mark; returns the upserts per run.
+def merge_dimension(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> None:
+    """Upsert the winners that changed since the dimension's last version.
 
-    One row per NPI and run in which the dimension upserted it (``event_ts``), with
-    the NPI's dimension row after that run (``row``) and before it (``prev``, NULL
+    The log gets one row per NPI and run that upserted it (``event_ts``, ``batch_id``),
+    with the NPI's dimension row after that run (``row``) and before it (``prev``, NULL
     for an insert).
     """
-    dim = wh.read("dimension")
-    if change is None and wh.read("clean") is None:
-        return None
-    first = runs[0].run_ts
-    mark = high_water_mark(dim, "silver_loaded_at")
-    before = change.before if change is not None else wh.read("clean")
-    parts = []
-    if before is not None:
-        # Clean rows that waited for the dimension since before this call enter at its first run.
-        parts.append(after_high_water(before, "silver_loaded_at", mark).select(
-            "npi", ts_literal(first).alias("event_ts"), _winner_rank().alias("best")))
-    if change is not None:
-        parts.append(change.events)
-    waiting = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    upserts = waiting.groupBy("npi", "event_ts").agg(F.max("best").alias("best"))
+    changes, dim, upto = wh.read("clean_events", after=wh.mark("dimension")), wh.read("dimension"), wh.last("clean_events")
+    if changes is None:
+        return
+    upserts = changes.groupBy("npi", _stamp("event_ts", runs[0].run_ts).alias("event_ts")).agg(F.max("best").alias("best"))
     rows = layers.dimension_rows(upserts.select("event_ts", "best.row.*"), F.col("event_ts"))
     states = rows.select("npi", F.col("gold_loaded_at").alias("event_ts"), F.struct(*DIMENSION_COLUMNS).alias("row"))
     states = states.withColumn("prev", F.lag("row").over(Window.partitionBy("npi").orderBy("event_ts")))
     if dim is not None:
         old = dim.select("npi", F.struct(*DIMENSION_COLUMNS).alias("_old"))
         states = states.join(old, "npi", "left").withColumn("prev", F.coalesce("prev", "_old")).drop("_old")
+    states = states.join(runs_df.select("batch_id", F.col("run_ts").alias("event_ts")), "event_ts")
     states = stage(wh, states, "dimension_events")
     latest = states.groupBy("npi").agg(F.max_by("row", "event_ts").alias("row")).select("row.*")
-    wh.write("dimension", merge_upsert(dim, latest.select(*DIMENSION_COLUMNS), "npi", check_unique=False))
-    return states
+    wh.write("dimension", merge_upsert(dim, latest.select(*DIMENSION_COLUMNS), "npi", check_unique=False), upto,
+             dimension_events=states)
 
 
 def merge_file_quality(wh: Warehouse, runs: list[Run]) -> None:
-    """Recount every (system, file) with rows newer than the table's mark, over all its rows."""
-    validated = wh.read("validated")
-    if validated is None:
+    """Add the counts of new validated rows to those of their (system, file)."""
+    fresh, upto = wh.read("validated", after=wh.mark("file_quality")), wh.last("validated")
+    if fresh is None:
+        return
+    prev = wh.read("file_quality")
+    scoped = fresh.filter(F.col("source_system").isNotNull() & F.col("source_file_name").isNotNull())
+    touched = (quality_counts(scoped, layers.FILE_KEYS)
+               .withColumn("gold_loaded_at", _stamp("max_silver_loaded_at", runs[0].run_ts))
+               .withColumn("provider_quality_key", surrogate_key(*layers.FILE_KEYS)).select(*FILE_QUALITY_COLUMNS))
+    if prev is None:
+        wh.write("file_quality", touched, upto)
         return
-    wh.write("file_quality", file_quality_merge(validated, wh.read("file_quality"), runs[0].run_ts))
+    held = restrict_to_groups(prev, touched.select(*layers.FILE_KEYS), layers.FILE_KEYS)
+    counts = ("total_records", "accepted_records", "rejected_records")
+    added = (touched.unionByName(held).groupBy(*layers.FILE_KEYS, "provider_quality_key")
+             .agg(*(F.sum(c).alias(c) for c in counts),
+                  *(F.max(c).alias(c) for c in ("max_silver_loaded_at", "gold_loaded_at")))
+             .withColumn("reject_rate", safe_rate("rejected_records", "total_records")).select(*FILE_QUALITY_COLUMNS))
+    wh.write("file_quality", merge_upsert(prev, added, "provider_quality_key", check_unique=False), upto)
 
 
 def file_quality_merge(validated: DataFrame, prev: DataFrame | None, first_run: datetime) -> DataFrame:
@@ -225,89 +225,54 @@ def refresh_reject_summary(wh: Warehouse, runs: list[Run]) -> None:
     wh.write("reject_summary", delete_insert(wh.read("reject_summary"), fresh, "audit_key"))
 
 
-def extend_history(wh: Warehouse, runs: list[Run], dim_states: DataFrame | None) -> None:
-    """Add history versions for the window's runs.
+def extend_history(wh: Warehouse, runs: list[Run]) -> None:
+    """Add history versions for the dimension's changes that history doesn't include yet.
 
-    A single run compares the whole dimension with the open versions. Several runs
-    replay the dimension's upserts run by run, which equals a snapshot after each run
-    as long as the history was current when the window started. Only open versions
-    are read and rewritten; versions closed by the window are appended to the closed
-    part first, skipping any an interrupted earlier attempt already appended.
+    Changes are replayed run by run, which equals a snapshot after each run. Those of
+    earlier runs that didn't write history enter at the first run of this call, as
+    they stood by then. Only open versions are read and rewritten; versions that close
+    are logged.
     """
-    dim = wh.read("dimension")
-    if dim is None:
+    changes, upto = wh.read("dimension_events", after=wh.mark("history_open")), wh.last("dimension_events")
+    if changes is None:
         return
-    open_rows = wh.read("history_open")
-    if len(runs) == 1 or dim_states is None:
-        nxt = scd2_snapshot(open_rows, dim.select(*DIMENSION_COLUMNS), "npi", TRACKED_COLUMNS, runs[-1].run_ts)
-    else:
-        states = dim_states.select("row.*", F.col("event_ts").alias("_state_ts"))
-        nxt = replay_versions(open_rows, states, "npi", TRACKED_COLUMNS)
-    closed_now = nxt.filter(F.col("valid_to").isNotNull())
-    closed = wh.read("history_closed")
-    if closed is not None:
-        recent = closed.filter(F.col("valid_to") >= ts_literal(runs[0].run_ts)).select("npi", "valid_from")
-        closed_now = closed_now.join(recent, ["npi", "valid_from"], "left_anti")
-    wh.append("history_closed", closed_now)
-    wh.write("history_open", nxt.filter(F.col("valid_to").isNull()))
-
-
-def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame,
-                      clean_entered: DataFrame | None, dim_states: DataFrame | None) -> None:
+    states = (changes.groupBy("npi", _stamp("event_ts", runs[0].run_ts).alias("_state_ts"))
+              .agg(F.max_by("row", "event_ts").alias("row")).select("row.*", "_state_ts"))
+    versions = stage(wh, replay_versions(wh.read("history_open"), states, "npi", TRACKED_COLUMNS), "versions")
+    wh.write("history_open", versions.filter(F.col("valid_to").isNull()), upto,
+             history_closed=versions.filter(F.col("valid_to").isNotNull()))
+
+
+def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> None:
     """Five rows per run: each curated table's size after the run, keyed by run and table.
 
-    Sizes are the rows held before the window plus those that entered up to the run.
+    A table's size after a run is the number of its rows, or of its NPIs, that entered up to that run.
     """
-    first = ts_literal(runs[0].run_ts)
+    entered = {"bronze": ("bronze", "loaded_at", None), "validated": ("validated", "silver_loaded_at", None),
+               "rejects": ("rejects", "rejected_at", None), "clean": ("clean_events", "event_ts", "is_new"),
+               "dimension": ("dimension_events", "event_ts", "prev is null")}
     entries = []
-    for name, table, stamp in (("bronze", "bronze", "loaded_at"), ("validated", "validated", "silver_loaded_at"),
-                               ("rejects", "rejects", "rejected_at"), ("clean", "clean", None),
-                               ("dimension", "dimension", None)):
-        df = wh.read(table)
-        if df is None:
-            continue
-        if stamp is not None:
-            entries.append(df.select(F.lit(name).alias("model_name"),
-                                     F.when(F.col(stamp) >= first, F.col(stamp)).alias("event_ts")))
-            continue
-        entered = clean_entered if name == "clean" else (
-            dim_states.filter(F.col("prev").isNull()).select("npi", "event_ts") if dim_states is not None else None)
-        rows = df.select("npi")
-        rows = (rows.join(entered, "npi", "left") if entered is not None
-                else rows.withColumn("event_ts", F.lit(None).cast("timestamp_ntz")))
-        entries.append(rows.select(F.lit(name).alias("model_name"), "event_ts"))
+    for name, (table, stamp, condition) in entered.items():
+        if (rows := wh.read(table)) is not None:
+            rows = rows if condition is None else rows.filter(condition)
+            entries.append(rows.groupBy(F.greatest(F.col(stamp), ts_literal(HIGH_WATER_FLOOR)).alias("event_ts"))
+                           .agg(F.count(F.lit(1)).alias("added")).select(F.lit(name).alias("model_name"), "event_ts", "added"))
     if not entries:
         return
-    g = union_all(entries)
-    held = g.filter(F.col("event_ts").isNull()).groupBy("model_name").agg(F.count(F.lit(1)).alias("held"))
-    added = g.filter(F.col("event_ts").isNotNull()).groupBy("model_name", "event_ts").agg(
-        F.count(F.lit(1)).alias("added"))
-    grid = runs_df.select("run_id", F.col("run_ts").alias("event_ts"),
-                          F.explode(F.array(*[F.lit(n) for n in AUDITED_TABLES])).alias("model_name"))
-    per_run = (grid.join(added, ["model_name", "event_ts"], "left").join(F.broadcast(held), "model_name", "left")
-                   .fillna(0, ["added", "held"]))
-    cum = F.sum("added").over(Window.partitionBy("model_name").orderBy("event_ts")
-                             .rowsBetween(Window.unboundedPreceding, 0))
-    audit = per_run.select(F.col("run_id").alias("invocation_id"), "model_name",
-                           surrogate_key("run_id", "model_name").alias("audit_key"),
-                           (F.col("held") + cum).cast("bigint").alias("row_count"),
-                           F.col("event_ts").alias("audited_at"))
+    grid = runs_df.select("run_id", "run_ts", F.explode(F.array(*[F.lit(n) for n in AUDITED_TABLES])).alias("model_name"))
+    # A row for each run and table on both sides.
+    sizes = (grid.join(union_all(entries), "model_name", "left")
+             .groupBy("run_id", "run_ts", "model_name")
+             .agg(F.coalesce(F.sum(F.when(F.col("event_ts") <= F.col("run_ts"), F.col("added"))), F.lit(0)).alias("row_count")))
+    audit = sizes.select(F.col("run_id").alias("invocation_id"), "model_name",
+                         surrogate_key("run_id", "model_name").alias("audit_key"),
+                         F.col("row_count").cast("bigint"), F.col("run_ts").alias("audited_at"))
     wh.write("row_count_audit", delete_insert(wh.read("row_count_audit"), audit.select(*ROW_COUNT_AUDIT_COLUMNS),
                                               "audit_key"))
 
 
-@dataclass
-class AdvanceResult:
-    """What one call changed: clean winner changes and dimension upserts, per run."""
-
-    runs: list[Run]
-    stopped_after: str | None
-    dimension_states: DataFrame | None
-    clean_events: DataFrame | None = None
-
-
 def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool = True, audit: bool = True,
-            stop_after: str | None = None, gate=None) -> AdvanceResult:
+            stop_after: str | None = None, gate=None) -> None:
     """Apply the landing batches of ``runs`` (consecutive, in order) to the warehouse.
 
     ``feed`` may hold more batches than the window; only the window's are read.
@@ -315,42 +280,34 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
     halted there. ``gate``, when given, is called with the warehouse after the six
     curated tables are written; history and audit are written only if it returns True.
     """
-    spark = wh.spark
-    runs_df = _runs_frame(spark, runs)
-    load_bronze(wh, feed, runs, runs_df)
-    if stop_after == "bronze":
-        return AdvanceResult(runs, "bronze", None)
-    load_validated(wh, runs)
-    if stop_after == "validated":
-        return AdvanceResult(runs, "validated", None)
-    change = merge_clean(wh, runs)
-    if stop_after == "clean":
-        return AdvanceResult(runs, "clean", None, change.events if change is not None else None)
-    load_rejects(wh, runs)
-    merge_file_quality(wh, runs)
-    dim_states = merge_dimension(wh, runs, change)
-    if dim_states is not None:
-        wh.write("dimension_changes", _change_rows(dim_states, runs_df, wh.read("dimension_changes")))
-    passed = True if gate is None else gate(wh)
-    if passed:
-        if history:
-            extend_history(wh, runs, dim_states)
-        if audit:
-            record_row_counts(wh, runs, runs_df, change.entered if change is not None else None, dim_states)
-            refresh_reject_summary(wh, runs)
-    return AdvanceResult(runs, None, dim_states, change.events if change is not None else None)
-
-
-def _change_rows(dim_states: DataFrame, runs_df: DataFrame, prev: DataFrame | None) -> DataFrame:
+    runs_df = _runs_frame(wh.spark, runs)
+    steps = {
+        "bronze": lambda: load_bronze(wh, feed, runs, runs_df), "validated": lambda: load_validated(wh, runs),
+        "clean": lambda: merge_clean(wh, runs), "rejects": lambda: load_rejects(wh, runs),
+        "file_quality": lambda: merge_file_quality(wh, runs), "dimension": lambda: merge_dimension(wh, runs, runs_df),
+    }
+    for name, step in steps.items():
+        step()
+        if stop_after == name:
+            return
+    if gate is not None and not gate(wh):
+        return
+    if history:
+        extend_history(wh, runs)
+    if stop_after == "history":
+        return
+    if audit:
+        record_row_counts(wh, runs, runs_df)
+        refresh_reject_summary(wh, runs)
+
+
+def change_feed(wh: Warehouse) -> DataFrame:
     """The dimension's change feed: one row per run and NPI upserted."""
     row, before = F.col("row"), F.col("prev")
-    changed = F.when(before.isNull(), F.lit(None).cast("boolean")).otherwise(
-        _tracked_differs(before, row))
-    rows = (dim_states.join(runs_df.select("batch_id", F.col("run_ts").alias("event_ts")), "event_ts")
-                      .select("batch_id", "npi",
-                              F.when(before.isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change_type"),
-                              changed.alias("changed_tracked")))
-    return rows if prev is None else prev.join(rows.select("batch_id", "npi"), ["batch_id", "npi"], "left_anti").unionByName(rows)
+    changed = F.when(before.isNull(), F.lit(None).cast("boolean")).otherwise(_tracked_differs(before, row))
+    return wh.read("dimension_events").select(
+        "batch_id", "npi", F.when(before.isNull(), "insert").otherwise("update").alias("change_type"),
+        changed.alias("changed_tracked"))
 
 
 def _tracked_differs(a: Column, b: Column) -> Column:

@@ -12,11 +12,6 @@ from rosterkit.session import apply_session_conf, new_work_folder
 from rosterkit.sources.landing import read_batches, read_landing
 from rosterkit.sources.sinks import write_full_refresh
 
-# Largest delivery log that is joined by broadcast; one row per daily run, so a
-# log beyond this size falls back to a shuffle join.
-MAX_BROADCAST_RUNS = 100_000
-
-
 @dataclass
 class RosterInputs:
     """The landing feed, the delivery log and the run time of a one-shot build."""
@@ -25,25 +20,19 @@ class RosterInputs:
     batches: DataFrame
     last_run_ts: datetime
     last_run_id: str
-    n_runs: int
 
     @property
     def run_ts(self) -> Column:
         return ts_literal(self.last_run_ts)
 
-    def batches_for_join(self) -> DataFrame:
-        """The delivery log, broadcast when its (checked) size is small."""
-        return F.broadcast(self.batches) if self.n_runs <= MAX_BROADCAST_RUNS else self.batches
-
 
 def load_inputs(spark: SparkSession, folder: str) -> RosterInputs:
     """Read ``provider_feed`` and ``feed_batches`` from ``folder``."""
     apply_session_conf(spark)
     feed = read_landing(spark, f"{folder}/provider_feed.parquet")
     batches = read_batches(spark, f"{folder}/feed_batches.parquet")
-    stats = batches.agg(F.max_by(F.struct("run_ts", "run_id"), "batch_id").alias("last"),
-                        F.count(F.lit(1)).alias("n")).collect()[0]
-    return RosterInputs(feed, batches, stats["last"]["run_ts"], stats["last"]["run_id"], stats["n"])
+    stats = batches.agg(F.max_by(F.struct("run_ts", "run_id"), "batch_id").alias("last")).collect()[0]
+    return RosterInputs(feed, batches, stats["last"]["run_ts"], stats["last"]["run_id"])
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

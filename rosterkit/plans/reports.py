@@ -92,7 +92,7 @@ def reject_rate_by_system_day(spark: SparkSession, folder: str) -> DataFrame:
     s = one_shot(spark, folder)
     counts = (s.validated.groupBy("source_system", "batch_id")
               .agg(F.count(F.lit(1)).alias("total_records"), F.count_if(~F.col("is_valid_record")).alias("rejected_records")))
-    return (counts.join(s.inputs.batches_for_join().select("batch_id", "run_ts"), "batch_id", "left")
+    return (counts.join(s.inputs.batches.select("batch_id", "run_ts"), "batch_id", "left")
                   .select("source_system", "batch_id", "run_ts", "total_records", "rejected_records",
                           safe_rate("rejected_records", "total_records").alias("reject_rate")))
 
@@ -188,7 +188,7 @@ def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Records taken before the previous run but landed only in this batch."""
     inp = load_inputs(spark, folder)
-    b = inp.batches_for_join()
+    b = inp.batches
     prev = b.select((F.col("batch_id") + 1).alias("batch_id"), F.col("run_ts").alias("prev_run_ts"))
     runs = b.select("batch_id", "run_ts").join(prev, "batch_id", "inner")
     late = (inp.feed.select("source_system", "batch_id", "ingested_at").join(runs, "batch_id")
@@ -220,7 +220,7 @@ def approx_ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of landing lag in hours per source system."""
     inp = load_inputs(spark, folder)
     rows = (inp.feed.filter(F.col("ingested_at").isNotNull()).select("source_system", "batch_id", "ingested_at")
-                .join(inp.batches_for_join().select("batch_id", "run_ts"), "batch_id"))
+                .join(inp.batches.select("batch_id", "run_ts"), "batch_id"))
     lag = (F.unix_micros(F.col("run_ts").cast("timestamp")) - F.unix_micros(F.col("ingested_at").cast("timestamp"))) / F.lit(3.6e9)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], 100000)
     return (rows.groupBy("source_system").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"))

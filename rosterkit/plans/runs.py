@@ -8,7 +8,6 @@ history and audit, as the daily job does.
 
 from __future__ import annotations
 
-import os
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from rosterkit.operators.history import as_of
 from rosterkit.plans import layers
 from rosterkit.plans.curated import one_shot
-from rosterkit.plans.delivery import Run, advance
+from rosterkit.plans.delivery import Run, advance, change_feed
 from rosterkit.plans.dq import run_gate
 from rosterkit.plans.inputs import load_inputs
 from rosterkit.plans.warehouse import Warehouse
@@ -25,8 +24,9 @@ from rosterkit.schemas import (
     HISTORY_COLUMNS, REJECT_COLUMNS, REJECT_SUMMARY_COLUMNS, TRACKED_COLUMNS, VALIDATED_COLUMNS,
 )
 from rosterkit.session import new_work_folder
+from rosterkit.sources.sinks import file_stamps
 
-_REPLAYS: dict[tuple, tuple] = {}
+_REPLAYS: dict[tuple, Warehouse] = {}
 
 
 def delivery_log(spark: SparkSession, folder: str) -> list[Run]:
@@ -35,33 +35,20 @@ def delivery_log(spark: SparkSession, folder: str) -> list[Run]:
     return [Run(r["batch_id"], r["run_id"], r["run_ts"]) for r in rows]
 
 
-def _fingerprint(folder: str) -> tuple:
-    path = f"{folder}/provider_feed.parquet"
-    try:
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
-        return ()
-
-
-def replay_with_changes(spark: SparkSession, folder: str):
-    """All deliveries applied in one pass to a fresh warehouse, with the per-run changes.
+def replay(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse after all deliveries, applied in one pass to a fresh one.
 
-    The result is reused within a session for the same, unchanged landing folder.
+    Reused within a session until a file of the landing feed or the delivery log changes.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), _fingerprint(folder))
+    key = (spark.sparkContext.applicationId,
+           file_stamps(spark, f"{folder}/provider_feed.parquet", f"{folder}/feed_batches.parquet"))
     if key not in _REPLAYS:
         wh = Warehouse(spark, new_work_folder(spark, "replay"))
-        result = advance(wh, load_inputs(spark, folder).feed, delivery_log(spark, folder))
-        _REPLAYS[key] = (wh.pin(), result)
+        advance(wh, load_inputs(spark, folder).feed, delivery_log(spark, folder))
+        _REPLAYS[key] = wh.pin()
     return _REPLAYS[key]
 
 
-def replay(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse after all deliveries (see ``replay_with_changes``)."""
-    return replay_with_changes(spark, folder)[0]
-
-
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return replay(spark, folder).read(table)
 
@@ -114,7 +101,7 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Which NPIs each run inserted into or updated in the dimension."""
-    return _read(spark, folder, "dimension_changes").select("batch_id", "npi", "change_type", "changed_tracked")
+    return change_feed(replay(spark, folder))
 
 
 def impacted_npis_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +113,7 @@ def impacted_npis_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 def reject_counts_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """New rejects per run and reason combination, with the reason's previous count."""
     rejects = _read(spark, folder, "rejects")
-    runs = F.broadcast(load_inputs(spark, folder).batches)
+    runs = load_inputs(spark, folder).batches
     per_run = (rejects.groupBy(F.col("rejected_at").alias("run_ts"), "reject_reason_text")
                       .agg(F.count(F.lit(1)).alias("new_rejects"))
                       .join(runs, "run_ts"))
@@ -336,10 +323,10 @@ def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     audit are written, never the curated tables, so the report does not depend on it.
     """
     from rosterkit.plans.gate_timeline import gate_timeline, table_changes
-    wh, result = replay_with_changes(spark, folder)
-    runs_df = F.broadcast(load_inputs(spark, folder).batches)
-    changes = table_changes(wh.read("validated"), wh.read("bronze"), wh.read("rejects"), result.clean_events,
-                            result.dimension_states)
+    wh = replay(spark, folder)
+    runs_df = load_inputs(spark, folder).batches
+    changes = table_changes(wh.read("validated"), wh.read("bronze"), wh.read("rejects"), wh.read("clean_events"),
+                            wh.read("dimension_events"))
     failed = (gate_timeline(changes, runs_df).groupBy("batch_id")
               .agg(F.count_if(F.col("failures") > 0).cast("bigint").alias("failed_checks")))
 
@@ -360,11 +347,11 @@ def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("failed_checks") == 0).alias("gate_passed"))
 
 
-def daily_batch_run_loop(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+def daily_batch_run_loop(spark: SparkSession, folder: str) -> DataFrame:
     """The same report from the daily job itself, applied delivery by delivery (slow: many small jobs)."""
     wh = Warehouse(spark, new_work_folder(spark, "daily"))
     runs = delivery_log(spark, folder)
-    log = run_daily(spark, wh, load_inputs(spark, folder).feed, runs if limit is None else runs[:limit])
+    log = run_daily(spark, wh, load_inputs(spark, folder).feed, runs)
     return spark.createDataFrame([tuple(r.values()) for r in log], DAILY_LOG_SCHEMA)
 
 
@@ -440,8 +427,8 @@ def schema_sync_file_quality(spark: SparkSession, folder: str, split_batch: int
 def gate_failures_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Failures of each quality-gate check on the curated tables as they stood after every run."""
     from rosterkit.plans.gate_timeline import gate_timeline, table_changes
-    wh, result = replay_with_changes(spark, folder)
-    changes = table_changes(wh.read("validated"), wh.read("bronze"), wh.read("rejects"), result.clean_events,
-                            result.dimension_states)
-    return gate_timeline(changes, F.broadcast(load_inputs(spark, folder).batches)).withColumn(
+    wh = replay(spark, folder)
+    changes = table_changes(wh.read("validated"), wh.read("bronze"), wh.read("rejects"), wh.read("clean_events"),
+                            wh.read("dimension_events"))
+    return gate_timeline(changes, load_inputs(spark, folder).batches).withColumn(
         "passed", F.col("failures") == 0)

@@ -12,7 +12,7 @@ and an empty field, quoted or not, is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rosterkit.schemas import FEED_COLUMNS, FEED_WIDTHS
 
@@ -21,7 +21,7 @@ CONTRACT_HEADER = ",".join(FEED_COLUMNS)
 # A comma separates fields when an even number of quotes follows it.
 _SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 # A field is either unquoted without quotes, or wholly quoted with doubled inner quotes.
-_WELL_FORMED = r'^(?:[^"]*|"(?:[^"]|"")*")\z'
+_WELL_FORMED = r'^(?:[^"]*+|"(?:[^"]++|"")*+")\z'
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -45,7 +45,7 @@ def unquote(field: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """A real time written 'YYYY-MM-DD HH:MM:SS' or with a 'T', as timestamp_ntz; else NULL."""
     shaped = F.when(text.rlike(_TIMESTAMP_SHAPE), F.regexp_replace(text, "T", " "))
-    return F.try_to_timestamp(shaped, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return shaped.try_cast("timestamp_ntz")
 
 
 def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,12 +104,18 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def read_feed_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read delivered CSV files from storage and apply the same contract as ``parse_feed_lines``.
 
-    Each file's lines are read as text with their position, so the same per-line
-    parser and file verdicts apply. Quoted line breaks must not split lines in the
-    files; such files are to be delivered as line tables.
+    Files are told apart by their full path. A line with an open quote goes on in the
+    next one, so quoted line breaks stay inside their field.
     """
-    raw = (spark.read.text(path).withColumn("source_file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
-    from pyspark.sql import Window
-    numbered = raw.withColumn("line_no", F.row_number().over(
-        Window.partitionBy("source_file_name").orderBy(F.monotonically_increasing_id())))
-    return parse_feed_lines(numbered.select("source_file_name", "line_no", F.col("value").alias("line_text")))
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file_name"), place.alias("place"), "value")
+    in_file = Window.partitionBy("source_file_name").orderBy("place")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    before = F.coalesce(F.sum(quotes).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    records = (lines.withColumn("starts", (before % 2 == 0).cast("int"))
+               .withColumn("line_no", F.sum("starts").over(in_file).cast("int"))
+               .groupBy("source_file_name", "line_no")
+               .agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("parts")))
+    return parse_feed_lines(records.select("source_file_name", "line_no",
+                                           F.array_join("parts.value", "\n").alias("line_text")))

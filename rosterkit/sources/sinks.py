@@ -1,14 +1,14 @@
-"""Writing table state: full refresh, append, and versioned snapshots for upserted tables.
+"""Writing table state so that readers only ever see what was committed.
 
-Upserted tables are written to a new version folder on every change, because Spark
-cannot overwrite a path it is reading from. A version counts only once its write
-committed (Spark writes ``_SUCCESS`` last), so a run that died mid-write leaves the
-previous version current.
+A table is a folder of parts, each written once: ``<name>/<number>-<mark>-<attempt>``.
+A part counts once its write committed (Spark writes ``_SUCCESS`` last). All paths go
+through Hadoop's file system, so a path means the same to the driver and to Spark.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,76 +18,49 @@ def write_full_refresh(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Add new rows to an insert-only table."""
-    df.write.mode("append").format(fmt).save(path)
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` whose write committed, in order."""
+    fs, folder = _file_system(spark, path)
+    if not fs.exists(folder):
+        return []
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)
+                  if s.isDirectory() and fs.exists(new_path(s.getPath(), "_SUCCESS")))
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    """(name, committed) of the sub-folders of ``path``, via the Hadoop file system."""
-    local = _local(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        return [(n, os.path.exists(os.path.join(local, n, "_SUCCESS"))) for n in sorted(os.listdir(local))
-                if os.path.isdir(os.path.join(local, n))]
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        if st.isDirectory():
-            name = st.getPath().getName()
-            out.append((name, fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
-    return sorted(out)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(os.path.join(local, "_SUCCESS"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """Folder of the newest committed version of a versioned table, or None."""
-    committed = [n for n, ok in _list_dirs(spark, table_path) if ok and n.startswith("v")]
-    return f"{table_path}/{committed[-1]}" if committed else None
-
-
-def write_version(df: DataFrame, table_path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the next version of a versioned table and return its folder."""
-    names = [n for n, _ in _list_dirs(df.sparkSession, table_path) if n.startswith("v")]
-    nxt = (int(names[-1][1:]) + 1) if names else 1
-    folder = f"{table_path}/v{nxt:06d}"
-    df.write.mode("errorifexists").format(fmt).save(folder)
-    return folder
-
-
-
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The Parquet data files directly below ``path`` (for pinning an insert-only table)."""
-    local = _local(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        return sorted(f"{path}/{n}" for n in os.listdir(local) if n.endswith(".parquet"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().toString() for st in fs.listStatus(hpath)
-                  if st.isFile() and st.getPath().getName().endswith(".parquet"))
+def file_stamps(spark: SparkSession, *paths: str) -> tuple:
+    """Name, size and time of every file of the given tables; changes whenever their data does."""
+    stamps = []
+    for path in paths:
+        fs, folder = _file_system(spark, path)
+        if fs.exists(folder):
+            stamps += [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(folder)]
+    return tuple(sorted(stamps))
+
+
+@dataclass(frozen=True, order=True)
+class Part:
+    """A committed part: its number within the table, and up to which load it goes."""
+
+    number: int
+    mark: int
+    path: str
+
+
+def parts(spark: SparkSession, table_path: str) -> list[Part]:
+    """The committed parts of a table; of several attempts at one number, the first by name."""
+    found: dict[int, Part] = {}
+    for name in committed_folders(spark, table_path):
+        number, mark, _ = name.split("-")
+        found.setdefault(int(number), Part(int(number), int(mark), f"{table_path}/{name}"))
+    return sorted(found.values())
+
+
+def write_part(df: DataFrame, table_path: str, number: int, mark: int = 0) -> None:
+    """Write ``df`` as a new part; an attempt that failed before stays unread beside it."""
+    df.write.parquet(f"{table_path}/{number:08d}-{mark:08d}-{uuid.uuid4().hex[:8]}")

@@ -34,8 +34,11 @@ def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1
 
 
 def _runs_in(df: DataFrame, batches: DataFrame) -> list[Run]:
+    """The runs of the deliveries in a micro-batch; one that the delivery log lacks is an error."""
     ids = df.select("batch_id").distinct()
-    rows = batches.join(ids, "batch_id", "left_semi").orderBy("batch_id").collect()
+    rows = ids.join(batches, "batch_id", "left").orderBy("batch_id").collect()
+    if missing := [r["batch_id"] for r in rows if r["run_id"] is None]:
+        raise ValueError(f"deliveries {missing} aren't in the delivery log")
     return [Run(r["batch_id"], r["run_id"], r["run_ts"]) for r in rows]
 
 
@@ -62,8 +65,8 @@ def start_delivery_stream(spark: SparkSession, landing: str, batches: DataFrame,
 def start_file_quality_stream(spark: SparkSession, validated_folder: str, checkpoint: str,
                               sink: str) -> StreamingQuery:
     """Running per-file totals over validated rows as they are appended (streaming aggregation)."""
-    validated = spark.read.parquet(validated_folder).schema
-    rows = (spark.readStream.schema(validated).parquet(validated_folder)
+    parts = f"{validated_folder}/*"
+    rows = (spark.readStream.schema(spark.read.parquet(parts).schema).parquet(parts)
                  .filter(F.col("source_system").isNotNull() & F.col("source_file_name").isNotNull()))
     counts = rows.groupBy(*layers.FILE_KEYS).agg(
         F.count(F.lit(1)).alias("total_records"), F.count_if(F.col("is_valid_record")).alias("accepted_records"),
@@ -79,8 +82,8 @@ def start_file_quality_stream(spark: SparkSession, validated_folder: str, checkp
 
 def latest_epoch(spark: SparkSession, sink: str) -> DataFrame | None:
     """Rows of the newest committed epoch folder of a complete-output sink."""
-    from rosterkit.sources.sinks import _list_dirs
-    done = [n for n, ok in _list_dirs(spark, sink) if ok]
+    from rosterkit.sources.sinks import committed_folders
+    done = committed_folders(spark, sink)
     return spark.read.parquet(f"{sink}/{done[-1]}") if done else None
 
 
@@ -97,11 +100,12 @@ def start_daily_reject_stream(spark: SparkSession, landing: str, batches: DataFr
     late = F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
 
     def apply(df: DataFrame, epoch_id: int) -> None:
-        from rosterkit.sources.sinks import _list_dirs
-        earlier = [n for n, ok in _list_dirs(spark, state) if ok and n < f"epoch={epoch_id:08d}"]
+        from rosterkit.sources.sinks import committed_folders
+        earlier = [n for n in committed_folders(spark, state) if n < f"epoch={epoch_id:08d}"]
         prev = spark.read.parquet(f"{state}/{earlier[-1]}") if earlier else None
+        _runs_in(df, batches)  # an unknown delivery stops the stream, it isn't dropped by the join
         runs = batches.select("batch_id", F.col("run_ts").alias("_run_ts"))
-        rows = layers.validated_rows(layers.bronze_rows(df.join(F.broadcast(runs), "batch_id"), F.col("_run_ts")),
+        rows = layers.validated_rows(layers.bronze_rows(df.join(runs, "batch_id"), F.col("_run_ts")),
                                      F.col("loaded_at")).filter(F.col("ingested_at").isNotNull())
         newest_before = prev.agg(F.max("newest_ingested_at")).collect()[0][0] if prev is not None else None
         # One row per delivery in this micro-batch: its newest ingest time.

@@ -1,4 +1,4 @@
-"""A made-up two-delivery roster for end-to-end tests (all names and numbers are invented)."""
+"""Three made-up deliveries of an invented therapists' network, for end-to-end tests."""
 
 from __future__ import annotations
 
@@ -7,51 +7,40 @@ from datetime import datetime
 from rosterkit.plans.delivery import Run
 from rosterkit.schemas import FEED_COLUMNS
 
-SYSTEM = "provider_mdm"
-FILE_A, FILE_B, FILE_C = "provider_20260501.csv", "provider_20260502.csv", "provider_20260520.csv"
-
-
-def _row(pid, npi, tin, first, last, org, ptype, addr1, addr2, zip_code, phone, email, status, file, recno, ts,
-         batch):
-    values = dict(provider_id=pid, npi=npi, tin=tin, provider_first_name=first, provider_last_name=last,
-                  organization_name=org, provider_type=ptype, taxonomy_code="207q00000x", credential="md",
-                  gender="f", address_line_1=addr1, address_line_2=addr2, city="BOSTON", state="MA",
-                  zip_code=zip_code, phone=phone, email=email, network_status=status, source_system=SYSTEM,
-                  source_file_name=file, source_record_number=recno, ingested_at=ts)
-    return tuple(values[c] for c in FEED_COLUMNS) + (batch,)
-
-
-BATCH_1 = [
-    _row("P001", "1234567893", "123456789", "ANA", "DIAZ", None, "INDIVIDUAL", "1 MAIN ST", None, "02110",
-         "(617) 555-0101", "ana@example.com", "ACTIVE", FILE_A, "1", datetime(2026, 5, 1, 8), 1),
-    _row("P002", "1987654321", "987654321", None, None, "NORTH SHORE CLINIC LLC", "ORGANIZATION", "9 HARBOR RD",
-         "STE 100", "01970", "978-555-0102", "desk@clinic.example", "ACTIVE", FILE_A, "2", datetime(2026, 5, 1, 8), 1),
-    _row("P003", "", "111223333", "JO", "KIM", None, "INDIVIDUAL", "5 ELM ST", None, "02139",
-         "6175550103", "jo@example.com", "ACTIVE", FILE_A, "3", datetime(2026, 5, 1, 8), 1),
-    _row("P004", "1112223334", "12345AB67", "LEE", "WU", None, "INDIVIDUAL", "7 OAK ST", None, "02139",
-         "6175550104", "lee.example.com", "ACTIVE", FILE_A, "4", datetime(2026, 5, 1, 8), 1),
-    _row("P005", "1234567893", "123456789", "ANA", "DIAZ", None, "INDIVIDUAL", "2 MAIN ST", None, "02110",
-         "(617) 555-0105", "ana@example.com", "ACTIVE", FILE_B, "1", datetime(2026, 5, 2, 8), 1),
-]
-
-BATCH_2 = [
-    _row("P001", "1234567893", "123456789", "ANA", "DIAZ", None, "INDIVIDUAL", "40 BEACON ST", None, "02108",
-         "6175550201", "ana.diaz@example.com", "ACTIVE", FILE_C, "1", datetime(2026, 5, 20, 8), 2),
-    _row("P002", "1987654321", "987654321", None, None, "NORTH SHORE CLINIC LLC", "ORGANIZATION", "9 HARBOR RD",
-         "STE 200", "01970", "9785550202", "front@clinic.example", "TERMINATED", FILE_C, "2",
-         datetime(2026, 5, 20, 8), 2),
-    _row("P006", "1555666777", "555666777", "RAJ", "PATEL", None, "INDIVIDUAL", "3 PARK ST", None, "02116",
-         "6175550203", "raj@example.com", "PENDING", FILE_C, "3", datetime(2026, 5, 20, 8), 2),
-    _row("P007", "1666777888", "123456ABC", "MEI", "LIN", None, "INDIVIDUAL", "8 PINE ST", None, "02116",
-         "6175550204", "mei@example.com", "ACTIVE", FILE_C, "4", datetime(2026, 5, 20, 8), 2),
-]
+PLAIN = dict(provider_type="individual", taxonomy_code="225100000X", credential="PT", gender="U", city="tarn hollow",
+             state="OR", zip_code="970010000", network_status="active")
+FEED_DDL = ", ".join(f"{c} string" for c in FEED_COLUMNS[:-1]) + ", ingested_at timestamp_ntz, batch_id bigint"
 
-RUN_1 = Run(1, "run-0001", datetime(2026, 5, 3, 6))
-RUN_2 = Run(2, "run-0002", datetime(2026, 5, 21, 6))
-RUN_2_AGAIN = Run(2, "run-0002-again", datetime(2026, 5, 21, 7))
 
-FEED_DDL = ", ".join(f"{c} string" for c in FEED_COLUMNS[:-1]) + ", ingested_at timestamp_ntz, batch_id bigint"
+def record(batch: int, file: str, number: int, day: int, **values) -> tuple:
+    """A landed row; what isn't given is as in ``PLAIN`` or NULL."""
+    system = "portal_selfserve" if file.startswith("web") else "legacy_sftp"
+    row = PLAIN | dict(source_system=system, source_file_name=file, source_record_number=str(number),
+                       ingested_at=datetime(2027, 3, day, 12), batch_id=batch) | values
+    return tuple(row.get(c) for c in [*FEED_COLUMNS, "batch_id"])
+
+
+IVO = dict(provider_id="T-ivo", npi="2200000017", tin="44-0000017", provider_first_name="ivo", provider_last_name="quill")
+LUMEN = dict(provider_id="T-lumen", npi="2200000025", tin="440000025", provider_type="organization",
+             organization_name="lumen gait lab")
+WREN = dict(provider_id="T-wren", npi="2200000033", tin="440000033", provider_first_name="wren", provider_last_name="osk")
+
+DELIVERIES = [
+    # Ivo twice, the later record counts; a state that is a word.
+    record(1, "web-a.csv", 1, 1, **IVO, phone="503 555 0001"),
+    record(1, "web-a.csv", 2, 2, **IVO, phone="503 555 0002"),
+    record(1, "sftp-a.csv", 1, 1, **WREN | dict(state="Oregon")),
+    # Lumen arrives; Ivo's first record is sent again, too late to count.
+    record(2, "sftp-b.csv", 1, 5, **LUMEN),
+    record(2, "web-a.csv", 1, 6, **IVO, phone="503 555 9999"),
+    record(2, "web-b.csv", 1, 5, **IVO | dict(network_status="pending"), phone="503 555 0002"),
+    # Wren is mended, Lumen renamed, and a nameless therapist rejected.
+    record(3, "sftp-c.csv", 1, 9, **WREN),
+    record(3, "sftp-c.csv", 2, 9, **LUMEN | dict(organization_name="lumen gait and balance")),
+    record(3, "web-c.csv", 1, 9, provider_id="T-none", npi="2200000041", tin="440000041"),
+]
+RUNS = [Run(day, f"night-{day}", datetime(2027, 3, 4 * day, 3)) for day in (1, 2, 3)]
 
 
-def feed(spark, rows):
+def feed(spark, rows=DELIVERIES):
     return spark.createDataFrame(rows, FEED_DDL)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rosterkit.schemas import FEED_COLUMNS
-from rosterkit.sources.csv_lines import CONTRACT_HEADER, header_drift, parse_feed_lines
+from rosterkit.sources.csv_lines import CONTRACT_HEADER, header_drift, parse_feed_lines, read_feed_csv_files
 
 GOOD = ('P1,1234567890,12-3456789,ANA,DIAZ,"CLINIC, LLC",INDIVIDUAL,207Q00000X,"MD, PHD",F,'
         '"1 ""MAIN"" ST",,BOSTON,MA,02110,6175550101,a@b.com,ACTIVE,sys,f.csv,1,2026-01-05 00:17:46')
@@ -53,3 +53,22 @@ def test_header_drift(spark):
     assert got["a.csv"]["order_differs"] and not got["a.csv"]["missing_columns"]
     assert got["b.csv"]["missing_columns"] == ["zip_code"] and got["b.csv"]["extra_columns"] == ["extra"]
     assert not got["b.csv"]["order_differs"]
+
+
+def test_a_very_long_quoted_value_fails_its_file_only(spark):
+    long = GOOD.replace('"CLINIC, LLC"', '"' + 'x, ""y"" ' * 6000 + '"')
+    records, failed = parse_feed_lines(lines(spark, [("long.csv", 1, CONTRACT_HEADER), ("long.csv", 2, long),
+                                                     ("ok.csv", 1, CONTRACT_HEADER), ("ok.csv", 2, GOOD)]))
+    assert [(r["landing_file"], r["reason"]) for r in failed.collect()] == [("long.csv", "too_wide:organization_name")]
+    assert records.count() == 1
+
+
+def test_files_of_one_name_in_two_folders(spark, tmp_path):
+    broken = GOOD.replace('"1 ""MAIN"" ST"', '"1 MAIN ST\n\nFLOOR 2"')
+    for folder, body in (("monday", [GOOD, broken, GOOD]), ("tuesday", [GOOD, GOOD.rsplit(",", 1)[0]])):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "roster.csv").write_bytes(("\n".join([CONTRACT_HEADER, *body]) + "\n").encode())
+    records, failed = read_feed_csv_files(spark, str(tmp_path))
+    rows = {r["line_no"]: r for r in records.collect()}
+    assert set(rows) == {2, 3, 4} and rows[3]["address_line_1"] == "1 MAIN ST\n\nFLOOR 2"
+    assert [(r["landing_file"].split("/")[-2], r["line_no"], r["reason"]) for r in failed.collect()] == [("tuesday", 3, "field_count")]

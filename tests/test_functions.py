@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from decimal import Decimal
 
 import pytest
 
 from rosterkit.functions import digits_or_null, is_blank, safe_rate, surrogate_key, title_case, zip5
+from rosterkit.functions.keys import NULL_SENTINEL
 from rosterkit.operators.transforms import standardize
 from rosterkit.operators.validation import apply_rules
 
@@ -15,14 +17,11 @@ def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("r")).first()["r"]
 
 
-@pytest.mark.parametrize("fields,expected", [
-    (("provider_mdm", "provider_20260501.csv", "1"), "69a553727ba32192c5b4b53bc4d8c607"),
-    (("1234567893", "123456789", "P001"), "2f45f52d67486eab9511eaf0022a13cd"),
-    ((None, "111223333", "P003"), "4a88971572c98b29e4fa5c9261e7fd0c"),
-])
-def test_surrogate_key_vectors(spark, fields, expected):
+@pytest.mark.parametrize("fields", [("sftp", "roster.csv", "07"), ("2200000017", None, "T-ivo"), (None, None, None)])
+def test_surrogate_key_hashes_fields_and_a_null_marker(spark, fields):
     df = spark.createDataFrame([fields], "a string, b string, c string")
-    assert df.select(surrogate_key("a", "b", "c").alias("k")).first()["k"] == expected
+    text = "-".join(NULL_SENTINEL if f is None else f for f in fields)
+    assert df.select(surrogate_key("a", "b", "c").alias("k")).first()["k"] == hashlib.md5(text.encode()).hexdigest()
 
 
 def test_record_number_text_is_hashed_as_given(spark):

@@ -12,7 +12,7 @@ from rosterkit.plans.warehouse import Warehouse
 from rosterkit.session import new_work_folder
 
 TABLES = ["bronze", "validated", "rejects", "clean", "dimension", "file_quality", "history", "row_count_audit",
-          "reject_summary", "dimension_changes"]
+          "reject_summary", "dimension_events"]
 N_RUNS = 6
 
 
