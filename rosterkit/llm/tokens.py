@@ -24,7 +24,7 @@ LONGEST_KEPT = 64
 class Memory(dict):
     """Computes missing values and remembers ``room`` to twice as many, the lately used ones, besides ``fixed``."""
 
-    def __init__(self, compute, fixed: dict | None = None, room: int = 150_000):
+    def __init__(self, compute, fixed: dict | None = None, room: int = 220_000):
         super().__init__(fixed or {})
         self.compute, self.fixed, self.room, self.older = compute, fixed or {}, room, {}
 
