@@ -30,26 +30,38 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     """
     axes = np.random.default_rng(11).normal(size=(vectors.shape[1], PROJECTIONS))
     places = vectors @ axes
-    order = np.argsort(places, axis=0, kind="stable").T.astype("int32")
+    order = np.argsort(places, axis=0, kind="stable").T.copy()
     arrays = np.take_along_axis(places.T, order, 1)
     centres = queries @ axes
     start = max(float(places.std()) / 4, 1e-9)
+    windows: list[np.ndarray] = []  # for each radius: first and end place, by query and projection
+
+    def window(step: int, query: int) -> np.ndarray:
+        if step == len(windows):
+            half = WIDTH * start * GROWTH**step / 2
+            windows.append(np.array([[a.searchsorted(c - half), a.searchsorted(c + half, "right")]
+                                     for a, c in zip(arrays, centres.T)]).transpose(2, 0, 1))
+        return windows[step][query]
+
     found = []
-    for query_id, query, centre in zip(query_ids, queries, centres):
-        radius, others, rows = start, int((ids != query_id).sum()), np.zeros(0, "int64")
-        distance, known = np.full(len(ids), np.nan), np.zeros(len(ids), bool)
+    for i, (query_id, query) in enumerate(zip(query_ids, queries)):
+        candidate = ids != query_id
+        others, rows, step = int(candidate.sum()), np.zeros(0, "int64"), 0
+        times, distance = np.zeros(len(ids), "int64"), np.full(len(ids), np.nan)
+        seen = np.repeat(window(0, i)[:, :1], 2, axis=1)
         while True:
-            half = WIDTH * radius / 2
-            windows = [row[a.searchsorted(c - half):a.searchsorted(c + half, "right")]
-                       for row, a, c in zip(order, arrays, centre)]
-            times = np.bincount(np.concatenate(windows), minlength=len(ids))
-            new = np.flatnonzero((times >= COLLISIONS * PROJECTIONS) & ~known & (ids != query_id))
-            known[new] = True
+            # Only what the wider windows add is counted.
+            now = window(step, i)
+            added = [row[x:y] for row, (a, b), (c, d) in zip(order, now.tolist(), seen.tolist()) for x, y in ((a, c), (d, b))]
+            times += np.bincount(np.concatenate(added), minlength=len(ids))
+            seen = now
+            new = np.flatnonzero((times >= COLLISIONS * PROJECTIONS) & candidate)
+            candidate[new] = False
             distance[new] = np.sqrt(((vectors[new] - query) ** 2).sum(axis=1))
             rows = np.concatenate([rows, new])
-            if len(rows) == others or len(rows) >= k and np.partition(distance[rows], k - 1)[k - 1] <= radius:
+            if len(rows) == others or len(rows) >= k and np.partition(distance[rows], k - 1)[k - 1] <= start * GROWTH**step:
                 break
-            radius *= GROWTH
+            step += 1
         rows = rows[np.lexsort((ids[rows], distance[rows]))[:k]]
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows], "score": distance[rows]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
