@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,29 +14,25 @@ from rosterkit.llm.tokens import TokenCounter, encoder
 _counters: dict[str, TokenCounter] = {}
 
 
-def frequent_lengths(docs: DataFrame, text_col: str, tokenizer_path: str, rows: int, entries: int) -> dict[str, int]:
-    """Token lengths of the most frequent pre-tokens of a few documents."""
-    coder, seen = encoder(tokenizer_path), Counter()
-    for (text,) in docs.select(text_col).take(rows):
-        if pieces := coder.pieces(text or ""):
-            seen.update(pieces[1])
-    return {piece: len(coder.piece_ids(piece)) // 4 for piece, _ in seen.most_common(entries) if len(piece) <= 64}
+def frequent_lengths(tokenizer_path: str, entries: int) -> dict[str, int]:
+    """Token lengths of the tokenizer's own most frequent words: byte-pair vocabularies list those first."""
+    coder = encoder(tokenizer_path)
+    return {word: len(coder.piece_ids(word)) // 4 for word in coder.frequent_words(entries)}
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", out: str = "n_tokens",
-                 frequent_rows: int = 500, frequent_entries: int = 20_000) -> DataFrame:
+                 frequent_entries: int = 20_000) -> DataFrame:
     """``docs`` with the number of tokens of each whole text in column ``out`` (replaced if there).
 
-    Lookup has two tiers, both on the map side. The lengths of ``frequent_entries``
-    pre-tokens, seen in the first ``frequent_rows`` documents, are broadcast; any other
+    Lookup has two tiers, both on the map side. The lengths of the ``frequent_entries``
+    pre-tokens that the vocabulary ranks as most frequent are broadcast; any other
     pre-token is encoded once by each worker and remembered. The first tier only saves
     time: counts don't depend on what it holds.
 
     Null and empty texts have no tokens. Rows, repeated ones too, keep all their columns.
     """
     spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(
-        frequent_lengths(docs, text_col, tokenizer_path, frequent_rows, frequent_entries))
+    table = spark.sparkContext.broadcast(frequent_lengths(tokenizer_path, frequent_entries))
     name = uuid.uuid4().hex
 
     @F.pandas_udf("long")

@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 #: White space other than the blank and the line feed.
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
@@ -96,6 +97,15 @@ class TextEncoder:
         self.words = Memory(lambda word: array("I", [t.id for t in model.tokenize(word)]).tobytes())
         self._split = lambda text: b"".join([self.words[word] for word, _ in pre.pre_tokenize_str(text)])
         self.ids_of = Memory(self.piece_ids)
+        self._vocabulary = tokenizer.get_vocab
+
+    def frequent_words(self, most: int) -> list[str]:
+        """The first plain words of the vocabulary that follow a blank; none if texts aren't cut into pieces."""
+        if not self.in_pieces:
+            return []
+        blank, vocabulary = " ".translate(self.letters), self._vocabulary()
+        words = (token[1:] for token in sorted(vocabulary, key=vocabulary.get) if token.startswith(blank))
+        return list(islice((word for word in words if word.isascii() and word.isalpha()), most))
 
     def piece_ids(self, piece: str) -> bytes:
         if plain := PLAIN.fullmatch(piece):
