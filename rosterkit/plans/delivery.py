@@ -55,7 +55,7 @@ class Run:
     run_ts: datetime
 
 
-def _runs_frame(spark, runs: list[Run]) -> DataFrame:
+def runs_frame(spark, runs: list[Run]) -> DataFrame:
     rows = [(r.batch_id, r.run_id, r.run_ts.isoformat(sep=" ")) for r in runs]
     df = spark.createDataFrame(rows, "batch_id bigint, run_id string, run_ts string")
     return df.withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
@@ -278,9 +278,10 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
     ``feed`` may hold more batches than the window; only the window's are read.
     ``stop_after`` names a step after which the call returns, as a run that was
     halted there. ``gate``, when given, is called with the warehouse after the six
-    curated tables are written; history and audit are written only if it returns True.
+    curated tables are written. Only if it returns True are history and audit written, and
+    the dimension promoted: consumers read the table ``promoted``.
     """
-    runs_df = _runs_frame(wh.spark, runs)
+    runs_df = runs_frame(wh.spark, runs)
     steps = {
         "bronze": lambda: load_bronze(wh, feed, runs, runs_df), "validated": lambda: load_validated(wh, runs),
         "clean": lambda: merge_clean(wh, runs), "rejects": lambda: load_rejects(wh, runs),
@@ -290,8 +291,11 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
         step()
         if stop_after == name:
             return
-    if gate is not None and not gate(wh):
-        return
+    if gate is not None:
+        if not gate(wh):
+            return
+        if (dimension := wh.read("dimension")) is not None:
+            wh.write("promoted", dimension)
     if history:
         extend_history(wh, runs)
     if stop_after == "history":

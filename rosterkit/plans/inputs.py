@@ -12,6 +12,7 @@ from rosterkit.session import apply_session_conf, new_work_folder
 from rosterkit.sources.landing import read_batches, read_landing
 from rosterkit.sources.sinks import write_full_refresh
 
+
 @dataclass
 class RosterInputs:
     """The landing feed, the delivery log and the run time of a one-shot build."""
@@ -26,10 +27,10 @@ class RosterInputs:
         return ts_literal(self.last_run_ts)
 
 
-def load_inputs(spark: SparkSession, folder: str) -> RosterInputs:
-    """Read ``provider_feed`` and ``feed_batches`` from ``folder``."""
+def load_inputs(spark: SparkSession, folder: str, feed_table: str = "provider_feed") -> RosterInputs:
+    """Read the feed table and the delivery log ``feed_batches`` from ``folder``."""
     apply_session_conf(spark)
-    feed = read_landing(spark, f"{folder}/provider_feed.parquet")
+    feed = read_landing(spark, f"{folder}/{feed_table}.parquet")
     batches = read_batches(spark, f"{folder}/feed_batches.parquet")
     stats = batches.agg(F.max_by(F.struct("run_ts", "run_id"), "batch_id").alias("last")).collect()[0]
     return RosterInputs(feed, batches, stats["last"]["run_ts"], stats["last"]["run_id"])

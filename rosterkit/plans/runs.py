@@ -35,16 +35,18 @@ def delivery_log(spark: SparkSession, folder: str) -> list[Run]:
     return [Run(r["batch_id"], r["run_id"], r["run_ts"]) for r in rows]
 
 
-def replay(spark: SparkSession, folder: str) -> Warehouse:
+def replay(spark: SparkSession, folder: str, feed_table: str = "provider_feed",
+           history_and_audit: bool = True) -> Warehouse:
     """The warehouse after all deliveries, applied in one pass to a fresh one.
 
     Reused within a session until a file of the landing feed or the delivery log changes.
     """
-    key = (spark.sparkContext.applicationId,
-           file_stamps(spark, f"{folder}/provider_feed.parquet", f"{folder}/feed_batches.parquet"))
+    key = (spark.sparkContext.applicationId, history_and_audit,
+           file_stamps(spark, f"{folder}/{feed_table}.parquet", f"{folder}/feed_batches.parquet"))
     if key not in _REPLAYS:
         wh = Warehouse(spark, new_work_folder(spark, "replay"))
-        advance(wh, load_inputs(spark, folder).feed, delivery_log(spark, folder))
+        advance(wh, load_inputs(spark, folder, feed_table).feed, delivery_log(spark, folder), history=history_and_audit,
+                audit=history_and_audit)
         _REPLAYS[key] = wh.pin()
     return _REPLAYS[key]
 
