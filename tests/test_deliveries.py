@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from rosterkit.plans.delivery import STEPS, Run, advance, change_feed
+from rosterkit.plans.promotion import gated_versions, promoted_rows
 from rosterkit.plans.warehouse import Warehouse
 from rosterkit.session import new_work_folder
 from tests import scenario as S
@@ -27,6 +28,12 @@ def fresh(spark):
     return Warehouse(spark, new_work_folder(spark, "deliveries"))
 
 
+def log(spark, failed):
+    """The runs with how many gate checks each failed."""
+    return spark.createDataFrame([(r.batch_id, r.run_ts, n) for r, n in zip(S.RUNS, failed)],
+                                 "batch_id bigint, run_ts timestamp_ntz, failed_checks bigint")
+
+
 @pytest.fixture(scope="module")
 def nightly(spark):
     """One run each, and the state after each."""
@@ -82,7 +89,7 @@ def test_a_stopped_catch_up_can_be_run_again(spark, nightly, step):
     assert {t for t in ended if ended[t] != expected[t]} <= {"reject_summary"}  # stamped by the last run that wrote it
 
 
-def test_a_failed_gate_leaves_its_changes_to_the_next_run(spark):
+def test_a_failed_gate_leaves_its_changes_to_the_next_run(spark, nightly):
     wh = fresh(spark)
     advance(wh, S.feed(spark), S.RUNS[:1])
     advance(wh, S.feed(spark), S.RUNS[1:2], gate=lambda _: False)
@@ -91,6 +98,12 @@ def test_a_failed_gate_leaves_its_changes_to_the_next_run(spark):
     spans = sorted((r.npi, r.valid_from, r.valid_to) for r in wh.read("history").collect())
     first, _, third = (run.run_ts for run in S.RUNS)
     assert [s[1:] for s in spans] == [(first, third), (third, None), (third, None), (third, None)]
+    # Judging the whole log at once gives the same.
+    events = nightly[-1].read("dimension_events")
+    assert rows(gated_versions(events, log(spark, (0, 1, 0)))) == rows(wh.read("history"))
+    assert rows(promoted_rows(events, log(spark, (0, 1, 0)))) == rows(wh.read("promoted"))
+    assert rows(promoted_rows(events, log(spark, (0, 1, 2)))) == rows(nightly[0].read("dimension"))
+    assert gated_versions(events, log(spark, (1, 2, 3))).isEmpty()
 
 
 def test_a_delivery_in_parts_is_loaded_in_full(spark, nightly):
