@@ -13,7 +13,7 @@ from rosterkit.operators.transforms import ts_literal
 from rosterkit.plans import layers
 from rosterkit.plans.curated import one_shot
 from rosterkit.plans.inputs import load_inputs
-from rosterkit.schemas import CLEAN_COLUMNS, FEED_COLUMNS
+from rosterkit.schemas import FEED_COLUMNS
 
 # Attributes compared across source systems.
 CROSS_SYSTEM_COLUMNS = ["tin", "taxonomy_code", "credential", "network_status", "address_line_1", "city",
@@ -49,13 +49,14 @@ def dimension_counts_by_state_status(spark: SparkSession, folder: str) -> DataFr
 def top_npis_by_records(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` NPIs with the most validated records (a top-k report)."""
     v = one_shot(spark, folder).validated.filter(F.col("npi").isNotNull())
-    per_npi = v.groupBy("npi").agg(F.count(F.lit(1)).alias("n_rows"),
-                                   F.count_distinct("source_system").alias("n_systems"),
-                                   F.count_distinct("provider_id").alias("n_provider_ids"))
-    top = per_npi.orderBy(F.col("n_rows").desc(), F.col("npi").asc()).limit(k)
-    # ``top`` has at most k rows, so the rank window runs over a bounded set.
+    top = (v.groupBy("npi").agg(F.count(F.lit(1)).alias("n_rows"))
+            .orderBy(F.col("n_rows").desc(), F.col("npi").asc()).limit(k))
+    # ``top`` has at most k rows: it can be broadcast, and the rank window runs over a bounded set.
+    distinct = (v.select("npi", "source_system", "provider_id").join(F.broadcast(top), "npi")
+                 .groupBy("npi", "n_rows").agg(F.count_distinct("source_system").alias("n_systems"),
+                                               F.count_distinct("provider_id").alias("n_provider_ids")))
     rank = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.col("n_rows").desc(), F.col("npi").asc()))
-    return top.select(rank.cast("int").alias("npi_rank"), "npi", "n_rows", "n_systems", "n_provider_ids")
+    return distinct.select(rank.cast("int").alias("npi_rank"), "npi", "n_rows", "n_systems", "n_provider_ids")
 
 
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,23 +101,18 @@ def reject_rate_by_system_day(spark: SparkSession, folder: str) -> DataFrame:
 def superseded_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records that lost to another record of their NPI, with the winner.
 
-    Identical valid rows are first counted together (a map-side combined group-by,
-    so a hot NPI's many rows shrink before the shuffle); each distinct row then meets
-    its NPI's winner in one join and is emitted once per copy, or once per extra copy
-    when it is the winner itself.
+    Valid rows are counted by the four columns that the report shows, and each count
+    meets its NPI's winner in one join. A winner is one of the rows counted under its
+    own four values, so that count is one less; every other row lost.
     """
     s = one_shot(spark, folder)
-    valid = s.validated.filter("is_valid_record").select(*CLEAN_COLUMNS)
-    copies = valid.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    winners = s.clean.select(F.col("npi"), F.struct(*CLEAN_COLUMNS).alias("w"))
-    joined = copies.select("npi", F.struct(*CLEAN_COLUMNS).alias("r"), "_n").join(winners, "npi", "inner")
-    lost = F.when(F.col("r").eqNullSafe(F.col("w")), F.col("_n") - 1).otherwise(F.col("_n")).cast("int")
-    rows = joined.select(F.explode(F.array_repeat(F.struct("r", "w"), lost)).alias("p"))
-    return rows.select(F.col("p.r.bronze_record_key").alias("bronze_record_key"), F.col("p.r.npi").alias("npi"),
-                       F.col("p.r.ingested_at").alias("ingested_at"),
-                       F.col("p.r.source_system").alias("source_system"),
-                       F.col("p.w.bronze_record_key").alias("winner_bronze_record_key"),
-                       F.col("p.w.ingested_at").alias("winner_ingested_at"))
+    shown = ["bronze_record_key", "npi", "ingested_at", "source_system"]
+    rows = s.validated.filter("is_valid_record").groupBy(*shown).agg(F.count(F.lit(1)).alias("n"))
+    winners = s.clean.select("npi", F.struct(*shown).alias("winner"))
+    won = F.struct(*shown).eqNullSafe(F.col("winner")).cast("int")
+    return (rows.join(winners, "npi").withColumn("copy", F.explode(F.array_repeat(F.lit(1), (F.col("n") - won).cast("int"))))
+                .select(*shown, F.col("winner.bronze_record_key").alias("winner_bronze_record_key"),
+                        F.col("winner.ingested_at").alias("winner_ingested_at")))
 
 
 def npi_tin_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs over the incremental provider tables: deliveries applied run by run.
 
 ``replay`` applies every delivery of the log in one set-based pass and returns the
-warehouse; it is what a backfill or catch-up runs. ``daily_batch_run`` applies the
+warehouse; it is what a backfill or catch-up runs. ``run_daily`` applies the
 deliveries one at a time with the quality gate between the curated tables and the
 history and audit, as the daily job does.
 """
@@ -229,16 +229,22 @@ def batch_split_equivalence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_records_ignored(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed rows the incremental bronze skipped because an earlier run loaded their key.
+    """Landed rows the incremental bronze skipped because an earlier run loaded their key."""
+    return skipped_records(load_inputs(spark, folder).feed)
+
+
+def skipped_records(feed: DataFrame) -> DataFrame:
+    """Rows of ``feed`` whose key an earlier batch holds.
 
     A skipped row differs when no row loaded under its key has the same 22 values.
     Contents are compared through a digest of their JSON form (NULL fields left out,
     so NULLs compare equal) with one join, rather than collecting each key's
     contents: rows with missing lineage all share one key.
     """
-    digest = F.sha2(F.to_json(F.struct(*FEED_COLUMNS)), 256)
-    feed = layers.bronze_key(load_inputs(spark, folder).feed).select("bronze_record_key", "batch_id",
-                                                                    digest.alias("_digest"))
+    # As text, a time keeps its microseconds; JSON would cut them.
+    values = [F.col(c).cast("string").alias(c) for c in FEED_COLUMNS]
+    digest = F.sha2(F.to_json(F.struct(*values)), 256)
+    feed = layers.bronze_key(feed).select("bronze_record_key", "batch_id", digest.alias("_digest"))
     first = feed.groupBy("bronze_record_key").agg(F.min("batch_id").alias("first_batch_id"))
     tagged = feed.join(first, "bronze_record_key")
     loaded = (tagged.filter(F.col("batch_id") == F.col("first_batch_id"))
@@ -311,52 +317,6 @@ def run_daily(spark: SparkSession, wh: Warehouse, feed: DataFrame, runs: list[Ru
     return log
 
 
-DAILY_LOG_SCHEMA = ("batch_id bigint, run_id string, run_ts timestamp_ntz, bronze_added bigint, "
-                    "validated_added bigint, rejects_added bigint, clean_rows bigint, dimension_rows bigint, "
-                    "failed_checks bigint, gate_passed boolean")
-
-
-def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
-    """What the daily job reports for every delivery: rows added, table sizes and the gate.
-
-    The deliveries are replayed in one pass (equal, table for table, to applying
-    them one by one with ``run_daily``) and the gate is evaluated after every run
-    from the replay's per-run changes. The gate decides only whether history and
-    audit are written, never the curated tables, so the report does not depend on it.
-    """
-    from rosterkit.plans.gate_timeline import gate_timeline, table_changes
-    wh = replay(spark, folder)
-    runs_df = load_inputs(spark, folder).batches
-    changes = table_changes(wh.read("validated"), wh.read("bronze"), wh.read("rejects"), wh.read("clean_events"),
-                            wh.read("dimension_events"))
-    failed = (gate_timeline(changes, runs_df).groupBy("batch_id")
-              .agg(F.count_if(F.col("failures") > 0).cast("bigint").alias("failed_checks")))
-
-    def added(table: str, stamp: str, name: str) -> DataFrame:
-        return wh.read(table).groupBy(F.col(stamp).alias("run_ts")).agg(F.count(F.lit(1)).alias(name))
-
-    sizes = (row_count_audit(spark, folder).groupBy(F.col("audited_at").alias("run_ts"))
-             .pivot("model_name", ["clean", "dimension"]).agg(F.first("row_count"))
-             .withColumnRenamed("clean", "clean_rows").withColumnRenamed("dimension", "dimension_rows"))
-    out = (runs_df.join(added("bronze", "loaded_at", "bronze_added"), "run_ts", "left")
-                  .join(added("validated", "silver_loaded_at", "validated_added"), "run_ts", "left")
-                  .join(added("rejects", "rejected_at", "rejects_added"), "run_ts", "left")
-                  .join(sizes, "run_ts", "left").join(failed, "batch_id", "left")
-                  .fillna(0, ["bronze_added", "validated_added", "rejects_added", "clean_rows", "dimension_rows",
-                              "failed_checks"]))
-    return out.select("batch_id", "run_id", "run_ts", *[F.col(c).cast("bigint") for c in (
-        "bronze_added", "validated_added", "rejects_added", "clean_rows", "dimension_rows", "failed_checks")],
-        (F.col("failed_checks") == 0).alias("gate_passed"))
-
-
-def daily_batch_run_loop(spark: SparkSession, folder: str) -> DataFrame:
-    """The same report from the daily job itself, applied delivery by delivery (slow: many small jobs)."""
-    wh = Warehouse(spark, new_work_folder(spark, "daily"))
-    runs = delivery_log(spark, folder)
-    log = run_daily(spark, wh, load_inputs(spark, folder).feed, runs)
-    return spark.createDataFrame([tuple(r.values()) for r in log], DAILY_LOG_SCHEMA)
-
-
 def _table_diff(before: DataFrame | None, after: DataFrame | None) -> tuple[int, int, int]:
     if before is None and after is None:
         return 0, 0, 0

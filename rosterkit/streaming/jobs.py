@@ -93,16 +93,19 @@ def start_daily_reject_stream(spark: SparkSession, landing: str, batches: DataFr
 
     The watermark of a delivery is the newest ingest time of earlier deliveries minus
     48 hours; a row older than it is dropped as late. A micro-batch may hold several
-    deliveries, each with its own watermark. Counts and the newest time are kept as
-    one state version per micro-batch, so a replayed micro-batch rewrites its own
-    version from the one before.
+    deliveries, each with its own watermark.
+
+    Each micro-batch writes one version: the days that the watermark has passed by its
+    end, marked final, and those still open with the newest time. The next one goes on
+    from the open days alone, so a day is emitted as final once. A replayed micro-batch
+    rewrites its own version from the one before.
     """
     late = F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
 
     def apply(df: DataFrame, epoch_id: int) -> None:
         from rosterkit.sources.sinks import committed_folders
         earlier = [n for n in committed_folders(spark, state) if n < f"epoch={epoch_id:08d}"]
-        prev = spark.read.parquet(f"{state}/{earlier[-1]}") if earlier else None
+        prev = spark.read.parquet(f"{state}/{earlier[-1]}").filter("not is_final") if earlier else None
         _runs_in(df, batches)  # an unknown delivery stops the stream, it isn't dropped by the join
         runs = batches.select("batch_id", F.col("run_ts").alias("_run_ts"))
         rows = layers.validated_rows(layers.bronze_rows(df.join(runs, "batch_id"), F.col("_run_ts")),
@@ -130,20 +133,24 @@ def start_daily_reject_stream(spark: SparkSession, landing: str, batches: DataFr
                       .agg(F.sum("total_records").alias("total_records"),
                            F.sum("rejected_records").alias("rejected_records")))
         stamp = ts_literal(newest) if newest is not None else F.lit(None).cast("timestamp_ntz")
-        counts.withColumn("newest_ingested_at", stamp).write.mode("overwrite").parquet(
-            f"{state}/epoch={epoch_id:08d}")
+        # No later row of a day that ends at or before the watermark would be kept.
+        passed = F.col("window_start") + F.expr("INTERVAL 1 DAY") <= F.col("newest_ingested_at") - late
+        (counts.withColumn("newest_ingested_at", stamp).withColumn("is_final", F.coalesce(passed, F.lit(False)))
+               .write.mode("overwrite").parquet(f"{state}/epoch={epoch_id:08d}"))
 
     return (landing_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).start())
 
 
 def daily_reject_counts(spark: SparkSession, state: str) -> DataFrame | None:
-    """The counts as of the newest committed micro-batch."""
-    latest = latest_epoch(spark, state)
-    if latest is None:
+    """The final days of every committed micro-batch, and the days still open after the newest."""
+    from rosterkit.sources.sinks import committed_folders
+    done = [f"{state}/{name}" for name in committed_folders(spark, state)]
+    if not done:
         return None
-    return latest.select("window_start", "source_system", F.col("total_records").cast("bigint"),
-                         F.col("rejected_records").cast("bigint"))
+    days = spark.read.parquet(*done).filter("is_final").unionByName(spark.read.parquet(done[-1]).filter("not is_final"))
+    return days.select("window_start", "source_system", F.col("total_records").cast("bigint"),
+                       F.col("rejected_records").cast("bigint"))
 
 
 __all__ = ["landing_stream", "start_delivery_stream", "start_file_quality_stream", "start_daily_reject_stream",

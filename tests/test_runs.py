@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rosterkit.plans import runs
+from rosterkit.plans import promotion, runs
 from rosterkit.plans.delivery import advance
 from rosterkit.plans.inputs import load_inputs
 from rosterkit.plans.warehouse import Warehouse
@@ -40,7 +40,7 @@ def test_replay_equals_daily_runs(loop_and_replay, table):
 
 def test_daily_report_equals_daily_runs(spark, small, loop_and_replay):
     _, _, daily = loop_and_replay
-    fast = {r["batch_id"]: r.asDict() for r in runs.daily_batch_run(spark, small).collect()}
+    fast = {r["batch_id"]: r.asDict() for r in promotion.daily_batch_run(spark, small).collect()}
     for row in daily:
         assert fast[row["batch_id"]] == row
 
