@@ -27,7 +27,10 @@ def running_ends(groups: DataFrame) -> DataFrame:
 
 
 def furthest_ends(ends: DataFrame, limits: list[int], largest: int) -> list[int]:
-    """For each limit, the greatest end of a group that doesn't exceed it, else 0."""
+    """For each limit, the greatest end of a group that doesn't exceed it, else 0.
+
+    No limit may exceed the last end: each then has an end less than ``largest`` below it.
+    """
     near = ends.where(F.col("end").between(min(limits) - largest, max(limits)))
     found = near.agg(*(F.max(F.when(F.col("end") <= limit, F.col("end"))).alias(str(i)) for i, limit in enumerate(limits)))
     return [end or 0 for end in found.first()]
@@ -50,7 +53,7 @@ def smallest_capacity(ends: DataFrame, shards: int) -> list[int]:
         tried = [*range(low, high, step), high]
         filled = [[0] for _ in tried]
         for _ in range(shards):
-            reached = furthest_ends(ends, [f[-1] + c for f, c in zip(filled, tried)], largest)
+            reached = furthest_ends(ends, [min(f[-1] + c, total) for f, c in zip(filled, tried)], largest)
             for f, end in zip(filled, reached):
                 f.append(max(end, f[-1]))
         best = next(i for i, f in enumerate(filled) if f[-1] == total)

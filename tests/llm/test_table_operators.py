@@ -85,6 +85,12 @@ def test_shards_are_the_smallest_possible(spark, copies):
     assert sharding.shard_by_size(docs.limit(0), "size", F.xxhash64("text"), 8, F.col("doc_id")).count() == 0
 
 
+def test_equal_groups_are_sharded(spark):
+    docs = spark.range(22).withColumn("size", F.lit(100).cast("long"))
+    found = sharding.shard_by_size(docs, "size", F.xxhash64("id"), 8, F.col("id")).groupBy("shard").count().collect()
+    assert max(r["count"] for r in found) == 3 and sum(r["count"] for r in found) == 22
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(i, 200 + (i - 199) % 9) for i in range(200, 209)]
     links += [(5, 5), (-3, -9), (-3, -9)]
