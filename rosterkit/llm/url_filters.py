@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rosterkit.llm.common import free_name, written
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Path segments that get branches of their own; deeper ones count as one variable rest.
-DEPTH = 3
+#: Levels of the path tree after which the pages are written, so that plans stay short.
+LEVELS_AT_ONCE = 4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -35,7 +35,7 @@ def ruled(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Colum
     return found
 
 
-def with_template(pages: DataFrame, out: str, host: str, path: str, good: str, fewest: int = 20, depth: int = DEPTH,
+def with_template(pages: DataFrame, out: str, host: str, path: str, good: str, fewest: int = 20,
                   deviation: float = 2.0) -> DataFrame:
     """``pages`` with the template of each path, from a tree grown for each host.
 
@@ -44,12 +44,16 @@ def with_template(pages: DataFrame, out: str, host: str, path: str, good: str, f
     standard errors from its siblings'. All other segments merge into the wildcard ``*``:
     ids and titles, which vary, and branches that don't differ.
 
+    The tree is as deep as the paths. Once no branch has the pages and labels that
+    telling segments apart takes, none further down has, and all that is left are wildcards.
+
     ``pages`` must be a stored table: each level of the tree reads it once.
     """
-    rest = F.split(F.regexp_replace(F.col(path), "^/", ""), "/", depth + 1)
+    segments = F.split(F.regexp_replace(F.col(path), "^/", ""), "/", -1)
     pages = pages.withColumn(out, F.lit(""))
-    for level in range(depth):
-        segment = F.get(rest, F.lit(level))
+    level = 0
+    while True:
+        segment = F.get(segments, F.lit(level))
         known = F.col(good).isNotNull()
         children = (pages.where(segment.isNotNull())
                     .groupBy(F.col(host).alias("h"), F.col(out).alias("above"), segment.alias("segment"))
@@ -57,7 +61,10 @@ def with_template(pages: DataFrame, out: str, host: str, path: str, good: str, f
                          F.coalesce(F.sum(F.col(good).cast("long")), F.lit(0)).alias("good")))
         children = written(children, "url-branches")
         all_below = children.groupBy(F.col("h").alias("h_"), F.col("above").alias("above_")) \
-            .agg(F.sum("labelled").alias("labelled_"), F.sum("good").alias("good_"))
+            .agg(F.sum("n").alias("n_"), F.sum("labelled").alias("labelled_"), F.sum("good").alias("good_")) \
+            .where((F.col("n_") > fewest) & (F.col("labelled_") > 1))
+        if all_below.isEmpty():
+            break
         others, good_others = F.col("labelled_") - F.col("labelled"), F.col("good_") - F.col("good")
         share = (F.col("good_") + 1) / (F.col("labelled_") + 2)
         error = F.sqrt(share * (1 - share) * (1 / F.col("labelled") + 1 / others))
@@ -70,8 +77,11 @@ def with_template(pages: DataFrame, out: str, host: str, path: str, good: str, f
                  .withColumn(out, F.when(segment.isNull(), F.col(out))
                              .otherwise(F.concat(F.col(out), F.lit("/"), F.coalesce("own", F.lit("*")))))
                  .drop("h", "above", "own"))
-    return pages.withColumn(out, F.when(F.get(rest, F.lit(depth)).isNotNull(), F.concat(F.col(out), F.lit("/**")))
-                            .otherwise(F.col(out)))
+        level += 1
+        if level % LEVELS_AT_ONCE == 0:
+            pages = written(pages, "url-levels")
+    left = F.greatest(F.size(segments) - level, F.lit(0))
+    return pages.withColumn(out, F.concat(F.col(out), F.repeat(F.lit("/*"), left)))
 
 
 def template_purity(pages: DataFrame, host: str, template: str, good: str, strength: float = 10.0) -> DataFrame:

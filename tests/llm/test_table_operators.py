@@ -143,6 +143,17 @@ def test_templates_known_as_bad_are_blocked(spark):
     assert verdicts == {("spin", "block"): 120, ("blog", "allow"): 120, ("news", "allow"): 120}
 
 
+def test_branches_may_differ_at_any_depth(spark):
+    below = {"a/b/c": ("spam", "blog"), "a/b/c/d/e/f": ("junk", "news")}
+    rows = [(f"http://deep.example/{above}/{part}/{i}", None if i % 3 else part == good, part)
+            for above, (bad, good) in below.items() for part in (bad, good) for i in range(120)]
+    rows.append(("http://deep.example/" + "x/" * 300, None, "far"))
+    found = url_filters.judge_urls(spark.createDataFrame(rows, "url string, good boolean, part string"), ())
+    verdicts = {(r.part, r.verdict): r["count"] for r in found.groupBy("part", "verdict").count().collect()}
+    assert verdicts == {("spam", "block"): 120, ("blog", "allow"): 120, ("junk", "block"): 120, ("news", "allow"): 120,
+                        ("far", "allow"): 1}
+
+
 def arc(version, records):
     """A made-up ARC file."""
     about = f"{version} 0 made-up\nfields\n".encode()
