@@ -101,21 +101,39 @@ def header_drift(lines: DataFrame) -> DataFrame:
                          (shared_header_order != shared_contract_order).alias("order_differs")))
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files below ``path`` (source_file_name, block, row, value) with ``line_no``, the record they belong to.
+
+    A line with an open quote goes on in the next one. Whether a line starts a record
+    thus depends on all quotes before it: each block of a file is counted by itself for
+    both cases, and the totals of the blocks before it tell which one holds.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), "value")
+    in_block = Window.partitionBy("source_file_name", "block").orderBy("row")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    before = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = (lines.withColumn("quotes", quotes).withColumn("even", (before % 2 == 0).cast("int"))
+               .withColumn("if_closed", F.sum("even").over(in_block))
+               .withColumn("if_open", F.sum(1 - F.col("even")).over(in_block)))
+    starts = F.when(F.col("open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    earlier = Window.partitionBy("source_file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (counted.groupBy("source_file_name", "block")
+              .agg(F.sum("quotes").alias("quotes"), F.max("if_closed").alias("if_closed"), F.max("if_open").alias("if_open"))
+              .withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+              .select("source_file_name", "block", "open", F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("records")))
+    return (counted.join(blocks, ["source_file_name", "block"])
+            .select("source_file_name", "block", "row", "value", (F.col("records") + starts).cast("int").alias("line_no")))
+
+
 def read_feed_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read delivered CSV files from storage and apply the same contract as ``parse_feed_lines``.
 
     Files are told apart by their full path. A line with an open quote goes on in the
     next one, so quoted line breaks stay inside their field.
     """
-    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("source_file_name"), place.alias("place"), "value")
-    in_file = Window.partitionBy("source_file_name").orderBy("place")
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    before = F.coalesce(F.sum(quotes).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    records = (lines.withColumn("starts", (before % 2 == 0).cast("int"))
-               .withColumn("line_no", F.sum("starts").over(in_file).cast("int"))
-               .groupBy("source_file_name", "line_no")
-               .agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("parts")))
+    records = (numbered_lines(spark, path).groupBy("source_file_name", "line_no")
+               .agg(F.array_sort(F.collect_list(F.struct("block", "row", "value"))).alias("parts")))
     return parse_feed_lines(records.select("source_file_name", "line_no",
                                            F.array_join("parts.value", "\n").alias("line_text")))

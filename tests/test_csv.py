@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from rosterkit.schemas import FEED_COLUMNS
-from rosterkit.sources.csv_lines import CONTRACT_HEADER, header_drift, parse_feed_lines, read_feed_csv_files
+from rosterkit.sources.csv_lines import CONTRACT_HEADER, header_drift, numbered_lines, parse_feed_lines, read_feed_csv_files
 
 GOOD = ('P1,1234567890,12-3456789,ANA,DIAZ,"CLINIC, LLC",INDIVIDUAL,207Q00000X,"MD, PHD",F,'
         '"1 ""MAIN"" ST",,BOSTON,MA,02110,6175550101,a@b.com,ACTIVE,sys,f.csv,1,2026-01-05 00:17:46')
@@ -72,3 +74,22 @@ def test_files_of_one_name_in_two_folders(spark, tmp_path):
     rows = {r["line_no"]: r for r in records.collect()}
     assert set(rows) == {2, 3, 4} and rows[3]["address_line_1"] == "1 MAIN ST\n\nFLOOR 2"
     assert [(r["landing_file"].split("/")[-2], r["line_no"], r["reason"]) for r in failed.collect()] == [("tuesday", 3, "field_count")]
+
+
+def test_a_large_file_is_read_in_blocks(spark, tmp_path):
+    broken = GOOD.replace('"1 ""MAIN"" ST"', '"1 MAIN ST\n' + "\n" * 40 + 'FLOOR 2"')
+    (tmp_path / "roster.csv").write_bytes(("\n".join([CONTRACT_HEADER, *[GOOD, broken] * 100]) + "\n").encode())
+    small = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        tasks = numbered_lines(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+        records, failed = read_feed_csv_files(spark, str(tmp_path))
+        found, n_failed = {r["line_no"]: r["address_line_1"] for r in records.collect()}, failed.count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 1 and n_failed == 0
+    assert found == {i + 2: "1 MAIN ST\n" + "\n" * 40 + "FLOOR 2" if i % 2 else '1 "MAIN" ST' for i in range(200)}
