@@ -44,18 +44,16 @@ def with_fingerprint(docs: DataFrame, out: str, text_col: str = "text", shingle:
     return small_batches(docs).withColumn(out, prints(F.col(f"`{text_col}`")))
 
 
-def near_links(prints: DataFrame, segments: int = 4) -> DataFrame:
+def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all of the distinct ``prints`` (fingerprint) within two bits.
 
-    The index holds each fingerprint under itself and, segment by segment, under all
-    values one bit away in that segment. Two fingerprints are within two bits exactly
-    if they meet under some key. As a key names all segments, at most 65 fingerprints
-    share it, however many near copies there are, and linking each of them to the least
-    keeps the links linear in the fingerprints. Every link's whole distance is verified.
+    The index holds each fingerprint under itself and under all values one bit away. Two
+    fingerprints are within two bits exactly if they meet under some key. As a key is a
+    whole fingerprint, at most 65 share it, however many near copies there are, and
+    linking each of them to the least keeps the links linear in the fingerprints. Every
+    link's whole distance is verified.
     """
-    width = 64 // segments
-    flips = [F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")
-             for segment in range(segments) for bit in range(segment * width, (segment + 1) * width)]
+    flips = [F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long") for bit in range(64)]
     probe = F.explode(F.array(F.lit(0).cast("long"), *flips)).alias("flip")
     met = (prints.select(F.col("fingerprint").alias("a"), probe)
            .select("a", F.col("a").bitwiseXOR(F.col("flip")).alias("key"))
