@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,13 +95,13 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, used
 
 
-def pack(items: DataFrame, capacity: int = 2048, block_rows: int = 50_000, rounds: int = 4) -> DataFrame:
+def pack(items: DataFrame, capacity: int = 2048, block_rows: int = 50_000) -> DataFrame:
     """``items`` with a sequence_id and an offset for each row, by its column ``length``.
 
     Rows are dealt into blocks of about ``block_rows``, and each block is packed by
     best-fit decreasing. A lower bound certifies blocks that no packing could beat.
     Blocks with a gap exchange their rows and are packed again, while that saves
-    sequences and for at most ``rounds`` rounds.
+    sequences.
 
     Every row is placed: lengths are 1 to ``capacity``, and a longer one is an error.
     Repeated rows are packed each by itself. An empty table gives an empty one.
@@ -136,7 +137,7 @@ def pack(items: DataFrame, capacity: int = 2048, block_rows: int = 50_000, round
     blocks = max(1, -(-n // block_rows))
     current, next_block = packed(todo, blocks, 0, 0), blocks
     done = []
-    for turn in range(1, rounds):
+    for turn in itertools.count(1):
         done.append(current.where("bins <= bound"))
         current = current.where("bins > bound")
         with_gap, bins, rows = totals(current)

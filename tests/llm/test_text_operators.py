@@ -94,6 +94,20 @@ def test_packing_places_every_row_once_and_tightly(spark, block_rows):
         packing.pack(items, capacity=50)
 
 
+def test_packing_goes_on_while_it_saves(spark, monkeypatch):
+    rounds, write = [], packing.written
+
+    def saving(df, label):  # six rounds that save 50 sequences a block each
+        if label == "packing-blocks":
+            rounds.append(label)
+            df = df.withColumn("bins", F.col("bins") + 50 * max(0, 7 - len(rounds))).withColumn("bound", F.lit(0).cast("long"))
+        return write(df, label)
+
+    monkeypatch.setattr(packing, "written", saving)
+    items = spark.range(90).select((F.col("id") % 60 + 1).alias("length"))
+    assert packing.pack(items, capacity=100, block_rows=30).count() == 90 and len(rounds) > 6
+
+
 def test_bound_never_exceeds_what_packing_needs():
     random = np.random.default_rng(3)
     for top in (20, 50, 100):
