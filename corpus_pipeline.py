@@ -39,11 +39,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats and drops documents so that the sources' shares of the words follow their weights."""
+    # The mix replaces columns of these names; the documents' own go by others meanwhile.
+    aside = {c: free_name(docs, f"own_{c}") for c in docs.columns if c.lower() in ("source_size", "target", "copies")}
     size, key = free_name(docs, "size"), free_name(docs, "key")
-    sized = docs.withColumn(size, word_count(F.col("text"))) \
+    sized = docs.withColumnsRenamed(aside).withColumn(size, word_count(F.col("text"))) \
         .withColumn(key, sampling_key(readable_share(F.col("text")), "doc_id", "text"))
     mixed = mix(sized, "source", size, key)
-    return mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    repeated = mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rosterkit.llm import archives, neighbours, sharding, url_filters
 from rosterkit.llm.components import connected_components
 from rosterkit.llm.mixing import mix, sampling_key
@@ -55,6 +56,15 @@ def test_heavier_documents_are_sampled_oftener(spark):
     assert 0.74 < heavy < 0.84  # four to one, a little less as the heavy ones run out
 
 
+def test_mixed_documents_keep_their_columns(spark):
+    rows = [(i, f"s{i % 3}", "some words", f"t{i}", -i, i) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target string, Copies long, source_size long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.schema == docs.schema
+    found = [tuple(r) for r in mixed.collect()]
+    assert len(found) > 60 and set(found) <= set(rows)
+
+
 def smallest_largest(sizes, shards):
     low, high = max(sizes), sum(sizes)
     while low < high:
