@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm import neighbours, packing, quality_model, quality_rules, sharding, simhash
+from rosterkit.llm import language_model, neighbours, packing, phrases, quality_model, quality_rules, sharding, simhash, whitening
 from rosterkit.llm.common import word_count, written
 from rosterkit.llm.mixing import mix, readable_share, sampling_key
 from rosterkit.llm.token_counts import count_tokens
@@ -100,3 +100,23 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = quality_rules.with_facts(table(spark, folder, "documents").select("doc_id", "source", "text"))
     judged = written(docs.select("doc_id", "source", "facts.*", quality_rules.breaks_rules().alias("base_failed")), "rule-facts")
     return quality_rules.judge_hosts(judged, "source", "base_failed").drop("source")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is, by a model of the nine tenths that aren't held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = quality_model.held_out("doc_id", folds=10)
+    return language_model.text_likelihoods(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    points = table(spark, folder, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding")).alias("x"))
+    return whitening.whiten(points, "x", whitening.fit(points, "x")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return phrases.collocations(table(spark, folder, "documents").select("lang", "text"))
