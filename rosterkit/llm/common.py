@@ -31,13 +31,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written below the shared checkpoint folder and read back.
+def written(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder, with Parquet's ``options``, and read back.
 
     Cuts the lineage: what follows reads files that outlive any executor.
     """
     path = f"{checkpoint_root(df.sparkSession)}/rosterkit-llm/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
