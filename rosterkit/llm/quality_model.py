@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.llm.common import small_batches
+from rosterkit.llm.common import small_batches, written
 
 #: A chunk is two strides long, so neighbours overlap by half and cover every byte.
 STRIDE = 8
@@ -43,14 +43,17 @@ class ByteNetwork:
         cut = halves.shape[1]
         return halves[:-1] @ self.filters[:cut] + halves[1:] @ self.filters[cut:]
 
-    def pooled(self, texts: list[bytes]) -> np.ndarray:
+    def pooled(self, texts: list[bytes], goes_on: bool = False) -> np.ndarray:
+        """The largest response of each filter; if a text ``goes_on``, its last chunk is only half there and doesn't count."""
         buffer, first, end = self.laid_out(texts)
+        end = end - goes_on
         found = np.maximum.reduceat(np.vstack([self.responses(buffer), np.full_like(self.bias, -np.inf)]),
                                     np.stack([first, end], 1).ravel())[::2]
         return np.maximum(found + self.bias, 0)
 
     def logit(self, text: bytes) -> float:
-        parts = [self.pooled([text[i:i + AT_ONCE + STRIDE]]) for i in range(0, max(1, len(text)), AT_ONCE)]
+        parts = [self.pooled([text[i:i + AT_ONCE + STRIDE]], goes_on=i + AT_ONCE + STRIDE < len(text))
+                 for i in range(0, max(1, len(text)), AT_ONCE)]
         return float(np.max(parts, axis=0)[0] @ self.weights + self.offset)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -116,23 +119,30 @@ def held_out(id_col: str, folds: int = 5) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-        rows_per_class: int = 1500, longest: int = 30_000) -> ByteNetwork:
+        rows_per_class: int = 1500, bytes_per_class: int = 8_000_000) -> ByteNetwork:
     """Trains on labelled documents that ``held_out`` doesn't keep for testing.
 
-    The sample has at most ``rows_per_class`` documents of each label, chosen by a hash
-    of their ids, and of these the ones of at most ``longest`` bytes, whole. Scores are
-    set to the share of each label among all labels for training. Without labels every
-    score is one half.
+    Of each label it takes documents in the order of a hash of their ids, whole and of any length,
+    up to ``rows_per_class`` of them and ``bytes_per_class`` in all, but one at least. Scores are
+    set to the share of each label among all such documents. Without labelled documents every
+    score is one half; with a single label all scores are alike and on its side.
     """
     usable = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")) \
         .where(F.col("label").isin(0, 1) & F.col("id").isNotNull() & ~held_out("id"))
-    count = {row.label: row["count"] for row in usable.groupBy("label").count().collect()}
-    chosen = [usable.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(rows_per_class)
-              for label in (0, 1)]
-    sample = F.broadcast(chosen[0].union(chosen[1]))  # rows_per_class ids of each label at most
-    text = F.col(f"`{text_col}`")
-    rows = (docs.select(F.col(f"`{id_col}`").alias("id"), F.encode(text, "UTF-8").alias("text"))
-            .where(F.octet_length("text") <= longest).join(sample, "id").toPandas())
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    sizes = docs.select(F.col(f"`{id_col}`").alias("id"), F.octet_length(text).alias("size")).join(usable, "id")
+    found = written(sizes, "labelled-sizes")
+    count = {row.label: row["count"] for row in found.groupBy("label").count().collect()}
+    chosen = []
+    for label in count:
+        held = 0
+        for row in found.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(rows_per_class).collect():
+            if not held or held + row["size"] <= bytes_per_class:
+                chosen.append((row.id, label))
+                held += row["size"]
+    # rows_per_class ids of each label at most
+    sample = F.broadcast(docs.sparkSession.createDataFrame(chosen, found.select("id", "label").schema))
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.encode(text, "UTF-8").alias("text")).join(sample, "id").toPandas()
     rows = rows.sort_values(["id", "text"]).drop_duplicates("id")
     net = train(rows["text"].tolist(), rows["label"].to_numpy())
     if len(count) == 2:

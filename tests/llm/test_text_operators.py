@@ -201,3 +201,21 @@ def test_scores_cover_the_whole_text():
     whole, parts = net.scores([long + b"fine words ### " * 20])[0], net.scores([long])[0]
     assert whole < 0.5 < parts
     assert net.scores([long[:2000], long])[0] == pytest.approx(parts, abs=0.05)
+
+
+def test_scores_in_blocks_are_those_of_the_whole_text(monkeypatch):
+    net = quality_model.train([b"fine words only " * 20, b"fine words ### " * 20] * 20, np.array([1, 0] * 20))
+    random = np.random.default_rng(5)
+    texts = [bytes(random.integers(32, 127, size).astype("uint8")) for size in (400_000, 131_072, 131_073, 131_080, 131_081, 262_152)]
+    blockwise = [net.logit(t) for t in texts]
+    monkeypatch.setattr(quality_model, "AT_ONCE", 1 << 30)
+    assert blockwise == pytest.approx([net.logit(t) for t in texts], abs=1e-5)
+
+
+def test_classifier_learns_from_long_documents(spark):
+    good, bad = "fine words only " * 4000, "fine words ### " * 4000  # 60 kB each
+    docs = spark.createDataFrame([(i, good if i % 2 else bad) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")  # some have no document
+    net = quality_model.fit(docs, labels, bytes_per_class=500_000)
+    scores = {r.doc_id: r.score for r in quality_model.with_score(docs, net).collect()}
+    assert all((score > 0.5) == (i % 2 == 1) for i, score in scores.items())
