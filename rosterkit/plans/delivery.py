@@ -70,29 +70,49 @@ def _winner_rank(payload=CLEAN_COLUMNS) -> Column:
     return ranking_key(layers.WINNER_ORDER, payload=list(payload), name="best")
 
 
+def landed_parts(feed: DataFrame) -> DataFrame:
+    """What landed under each batch: its number of rows, and a digest that doesn't depend on their order."""
+    values = [F.col(c) for c in sorted(feed.columns)]
+    row = F.xxhash64(*values, *(v.isNull() for v in values))  # the hash itself passes over NULLs
+    return feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("landed_rows"),
+                                        F.sum(row.cast("decimal(20,0)")).cast("string").alias("digest"))
+
+
 def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame) -> None:
     """Append every landed row whose record key no earlier run loaded.
 
     All rows of the first batch holding a key are kept, repeats included; a row
-    re-sent under a loaded key is ignored. Rows that the same runs have loaded
-    already, before a stop, aren't loaded again, but their keys don't block the rest of
-    a delivery that lands in parts.
+    re-sent under a loaded key is ignored. The rows that land under a batch at one time
+    are a part of it. The ledger notes each part that was taken, so the same part isn't
+    taken twice, and another part of the batch is loaded in full, even where it repeats
+    rows of an earlier one.
     """
+    landed = feed.filter(F.col("batch_id").isin([run.batch_id for run in runs]))
+    arrived, ledger = landed_parts(landed), wh.read("ledger")
+    if ledger is not None:
+        arrived = arrived.join(ledger, ["batch_id", "landed_rows", "digest"], "left_anti")
+    new = arrived.collect()  # a row for each run at most
+    if new or wh.read("bronze") is None:
+        taken = wh.spark.createDataFrame(new, "batch_id bigint, landed_rows bigint, digest string")
+        rows = new_records(wh, landed.filter(F.col("batch_id").isin([part.batch_id for part in new])), runs, runs_df)
+        wh.append("bronze", rows, ledger=taken)
+
+
+def new_records(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame) -> DataFrame:
+    """Bronze rows of the landed records whose key no run outside ``runs``, and no earlier one of them, loaded."""
     bronze = wh.read("bronze")
     window = [ts_literal(run.run_ts) for run in runs]
-    keyed = layers.bronze_key(feed.join(runs_df.select("batch_id"), "batch_id", "left_semi"))
     earlier = None if bronze is None else bronze.filter(~F.col("loaded_at").isin(window))
-    fresh = new_rows_only(keyed, earlier, "bronze_record_key")
+    fresh = new_rows_only(layers.bronze_key(feed), earlier, "bronze_record_key")
     if len(runs) > 1:
-        first = fresh.groupBy("bronze_record_key").agg(F.min("batch_id").alias("batch_id"))
+        first = fresh.select("bronze_record_key", "batch_id")
+        if bronze is not None:
+            held = bronze.filter(F.col("loaded_at").isin(window)).select("bronze_record_key", "batch_id")
+            first = first.unionByName(held)
+        first = first.groupBy("bronze_record_key").agg(F.min("batch_id").alias("batch_id"))
         fresh = fresh.join(first, ["bronze_record_key", "batch_id"], "left_semi")
     with_ts = fresh.join(runs_df.select("batch_id", F.col("run_ts").alias("_run_ts")), "batch_id")
-    rows = layers.bronze_rows(with_ts, F.col("_run_ts"))
-    if bronze is not None:
-        loaded = bronze.filter(F.col("loaded_at").isin(window)).select(*rows.columns)
-        if not loaded.isEmpty():
-            rows = rows.exceptAll(loaded)
-    wh.append("bronze", rows, wh.last("bronze") + 1)
+    return layers.bronze_rows(with_ts, F.col("_run_ts"))
 
 
 def load_validated(wh: Warehouse, runs: list[Run]) -> None:

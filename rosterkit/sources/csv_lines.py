@@ -18,8 +18,11 @@ from rosterkit.schemas import FEED_COLUMNS, FEED_WIDTHS
 
 CONTRACT_HEADER = ",".join(FEED_COLUMNS)
 
-# A comma separates fields when an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# No record that keeps the contract is longer: 22 quoted fields of full width, all of it doubled quotes, and a time.
+LONGEST_RECORD = sum(2 * width + 3 for width in FEED_WIDTHS.values()) + 22
+
+# A field and the comma before it. Commas between quotes belong to the field; an open quote takes the rest of the line.
+_FIELD = r',([^",]*+(?:"[^"]*+"?+[^",]*+)*+)'
 # A field is either unquoted without quotes, or wholly quoted with doubled inner quotes.
 _WELL_FORMED = r'^(?:[^"]*+|"(?:[^"]++|"")*+")\z'
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -31,8 +34,8 @@ def strip_line(c: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The raw (still quoted) fields of a CSV line."""
-    return F.split(line, _SEPARATOR, -1)
+    """The raw (still quoted) fields of a CSV line, found in one pass."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -104,6 +107,8 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the files below ``path`` (source_file_name, block, row, value) with ``line_no``, the record they belong to.
 
+    ``offset`` is the length of the record before the line, as far as it lies in the same block.
+
     A line with an open quote goes on in the next one. Whether a line starts a record
     thus depends on all quotes before it: each block of a file is counted by itself for
     both cases, and the totals of the blocks before it tell which one holds.
@@ -114,26 +119,34 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     in_block = Window.partitionBy("source_file_name", "block").orderBy("row")
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     before = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    counted = (lines.withColumn("quotes", quotes).withColumn("even", (before % 2 == 0).cast("int"))
+    length = F.coalesce(F.sum(F.length("value") + 1).over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counted = (lines.withColumn("quotes", quotes).withColumn("even", (before % 2 == 0).cast("int")).withColumn("length", length)
                .withColumn("if_closed", F.sum("even").over(in_block))
-               .withColumn("if_open", F.sum(1 - F.col("even")).over(in_block)))
+               .withColumn("if_open", F.sum(1 - F.col("even")).over(in_block))
+               .withColumn("start_if_closed", F.max(F.when(F.col("even") == 1, F.col("length"))).over(in_block))
+               .withColumn("start_if_open", F.max(F.when(F.col("even") == 0, F.col("length"))).over(in_block)))
     starts = F.when(F.col("open"), F.col("if_open")).otherwise(F.col("if_closed"))
     earlier = Window.partitionBy("source_file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (counted.groupBy("source_file_name", "block")
               .agg(F.sum("quotes").alias("quotes"), F.max("if_closed").alias("if_closed"), F.max("if_open").alias("if_open"))
               .withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
               .select("source_file_name", "block", "open", F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("records")))
+    start = F.when(F.col("open"), F.col("start_if_open")).otherwise(F.col("start_if_closed"))
     return (counted.join(blocks, ["source_file_name", "block"])
-            .select("source_file_name", "block", "row", "value", (F.col("records") + starts).cast("int").alias("line_no")))
+            .select("source_file_name", "block", "row", "value", (F.col("records") + starts).cast("int").alias("line_no"),
+                    (F.col("length") - F.coalesce(start, F.lit(0))).alias("offset")))
 
 
 def read_feed_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read delivered CSV files from storage and apply the same contract as ``parse_feed_lines``.
 
     Files are told apart by their full path. A line with an open quote goes on in the
-    next one, so quoted line breaks stay inside their field.
+    next one, so quoted line breaks stay inside their field. After a stray quote that may be
+    the whole rest of a file: what lies beyond the longest record that can keep the
+    contract isn't gathered, and the record fails by what is there.
     """
+    line = F.when(F.col("offset") <= LONGEST_RECORD, F.struct("block", "row", "value"))
     records = (numbered_lines(spark, path).groupBy("source_file_name", "line_no")
-               .agg(F.array_sort(F.collect_list(F.struct("block", "row", "value"))).alias("parts")))
+               .agg(F.array_sort(F.collect_list(line)).alias("parts")))
     return parse_feed_lines(records.select("source_file_name", "line_no",
                                            F.array_join("parts.value", "\n").alias("line_text")))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from rosterkit.schemas import FEED_COLUMNS
-from rosterkit.sources.csv_lines import CONTRACT_HEADER, header_drift, numbered_lines, parse_feed_lines, read_feed_csv_files
+from rosterkit.sources.csv_lines import (
+    CONTRACT_HEADER, header_drift, numbered_lines, parse_feed_lines, read_feed_csv_files, split_fields,
+)
 
 GOOD = ('P1,1234567890,12-3456789,ANA,DIAZ,"CLINIC, LLC",INDIVIDUAL,207Q00000X,"MD, PHD",F,'
         '"1 ""MAIN"" ST",,BOSTON,MA,02110,6175550101,a@b.com,ACTIVE,sys,f.csv,1,2026-01-05 00:17:46')
@@ -93,3 +97,24 @@ def test_a_large_file_is_read_in_blocks(spark, tmp_path):
             spark.conf.set(k, v)
     assert tasks > 1 and n_failed == 0
     assert found == {i + 2: "1 MAIN ST\n" + "\n" * 40 + "FLOOR 2" if i % 2 else '1 "MAIN" ST' for i in range(200)}
+
+
+def test_a_stray_quote_fails_its_file_in_seconds(spark, tmp_path):
+    stray = GOOD.replace(",BOSTON,", ',"BOSTON,')
+    (tmp_path / "stray").mkdir()
+    with open(tmp_path / "stray" / "roster.csv", "w") as file:
+        file.write("\n".join([CONTRACT_HEADER, GOOD, stray, *[GOOD] * 300_000]) + "\n")
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "roster.csv").write_text("\n".join([CONTRACT_HEADER, GOOD]) + "\n")
+    start = time.monotonic()
+    records, failed = read_feed_csv_files(spark, str(tmp_path))
+    assert [(r["landing_file"].split("/")[-2], r["line_no"]) for r in failed.collect()] == [("stray", 3)]
+    assert [r["landing_file"].split("/")[-2] for r in records.collect()] == ["good"]
+    assert time.monotonic() - start < 60
+
+
+def test_fields_are_split_at_commas_outside_quotes(spark):
+    given = {"a,b": ["a", "b"], "": [""], ",": ["", ""], '"a,b",c': ['"a,b"', "c"], 'a"",""b,': ['a""', '""b', ""],
+             '"a ""b,"" c",': ['"a ""b,"" c"', ""], 'a,"b,c': ["a", '"b,c'], '"x\n,y",z': ['"x\n,y"', "z"]}
+    df = spark.createDataFrame([(k,) for k in given], "line string").select("line", split_fields(F.col("line")).alias("fields"))
+    assert {r.line: r.fields for r in df.collect()} == given

@@ -115,6 +115,30 @@ def test_a_delivery_in_parts_is_loaded_in_full(spark, nightly):
     assert {t for t in ended if ended[t] != expected[t]} == set()
 
 
+def test_a_part_that_repeats_rows_is_loaded_once_and_in_full(spark):
+    wh, run = fresh(spark), S.RUNS[0]
+    first, second = S.feed(spark, S.DELIVERIES[:3]), S.feed(spark, S.DELIVERIES[:1] * 2)
+    sizes = []
+    for part in (first, second, second, first):
+        advance(wh, part, [run])
+        sizes.append([wh.read(table).count() for table in ("bronze", "validated", "rejects", "dimension")])
+    assert sizes == [[3, 3, 1, 1], [5, 5, 1, 1], [5, 5, 1, 1], [5, 5, 1, 1]]
+    total = {r.source_file_name: r.total_records for r in wh.read("file_quality").collect()}
+    assert total == {"web-a.csv": 4, "sftp-a.csv": 1}
+
+
+def test_a_part_stopped_at_any_step_is_taken_once(spark):
+    expected = None
+    for step in (None, *STEPS[:4]):
+        wh = fresh(spark)
+        for part in (S.DELIVERIES[:2], S.DELIVERIES[1:3]):
+            if step:
+                advance(wh, S.feed(spark, part), S.RUNS[:1], stop_after=step)
+            advance(wh, S.feed(spark, part), S.RUNS[:1])
+        expected = expected or contents(wh)
+        assert contents(wh) == expected and wh.read("bronze").count() == 4
+
+
 def test_a_second_run_of_a_delivery_changes_no_business_table(spark, nightly):
     wh = fresh(spark)
     advance(wh, S.feed(spark), S.RUNS)
