@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rosterkit.functions import safe_rate, surrogate_key
 from rosterkit.operators.aggregates import quality_counts
-from rosterkit.operators.history import replay_versions
+from rosterkit.operators.history import VALIDITY_COLUMNS, replay_versions
 from rosterkit.operators.incremental import (
     HIGH_WATER_FLOOR, after_high_water, delete_insert, high_water_mark, impacted_keys, merge_upsert, new_rows_only,
     restrict_to_groups, restrict_to_keys, sync_columns,
@@ -32,8 +32,7 @@ from rosterkit.plans.warehouse import Warehouse
 from rosterkit.session import new_work_folder
 from rosterkit.operators.transforms import union_all
 from rosterkit.schemas import (
-    AUDITED_TABLES, CLEAN_COLUMNS, DIMENSION_COLUMNS, FILE_QUALITY_COLUMNS, ROW_COUNT_AUDIT_COLUMNS,
-    TRACKED_COLUMNS,
+    AUDITED_TABLES, CLEAN_COLUMNS, FILE_QUALITY_COLUMNS, ROW_COUNT_AUDIT_COLUMNS, TRACKED_COLUMNS, carried,
 )
 from pyspark.sql import types as T
 
@@ -66,8 +65,8 @@ def _stamp(own: str, first_run: datetime) -> Column:
     return F.greatest(F.col(own), ts_literal(first_run))
 
 
-def _winner_rank(payload=CLEAN_COLUMNS) -> Column:
-    return ranking_key(layers.WINNER_ORDER, payload=list(payload), name="best")
+def _winner_rank(payload: list[str]) -> Column:
+    return ranking_key(layers.WINNER_ORDER, payload=payload, name="best")
 
 
 def landed_parts(feed: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def landed_parts(feed: DataFrame) -> DataFrame:
                                         F.sum(row.cast("decimal(20,0)")).cast("string").alias("digest"))
 
 
-def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame) -> None:
+def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame, number_type: str = "int") -> None:
     """Append every landed row whose record key no earlier run loaded.
 
     All rows of the first batch holding a key are kept, repeats included; a row
@@ -94,11 +93,11 @@ def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFr
     new = arrived.collect()  # a row for each run at most
     if new or wh.read("bronze") is None:
         taken = wh.spark.createDataFrame(new, "batch_id bigint, landed_rows bigint, digest string")
-        rows = new_records(wh, landed.filter(F.col("batch_id").isin([part.batch_id for part in new])), runs, runs_df)
+        rows = new_records(wh, landed.filter(F.col("batch_id").isin([part.batch_id for part in new])), runs, runs_df, number_type)
         wh.append("bronze", rows, ledger=taken)
 
 
-def new_records(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame) -> DataFrame:
+def new_records(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame, number_type: str = "int") -> DataFrame:
     """Bronze rows of the landed records whose key no run outside ``runs``, and no earlier one of them, loaded."""
     bronze = wh.read("bronze")
     window = [ts_literal(run.run_ts) for run in runs]
@@ -112,7 +111,15 @@ def new_records(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFr
         first = first.groupBy("bronze_record_key").agg(F.min("batch_id").alias("batch_id"))
         fresh = fresh.join(first, ["bronze_record_key", "batch_id"], "left_semi")
     with_ts = fresh.join(runs_df.select("batch_id", F.col("run_ts").alias("_run_ts")), "batch_id")
-    return layers.bronze_rows(with_ts, F.col("_run_ts"))
+    return layers.bronze_rows(with_ts, F.col("_run_ts"), number_type)
+
+
+def as_columns_are_now(state: DataFrame | None, fresh: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame | None:
+    """An earlier state under the columns of the rows that are merged into it, and its own ones named in ``keep``."""
+    if state is None:
+        return None
+    own = [field for field in state.schema.fields if field.name in keep]
+    return sync_columns(state, T.StructType([f for f in fresh.schema.fields if not f.name.startswith("_")] + own))[0]
 
 
 def load_validated(wh: Warehouse, runs: list[Run]) -> None:
@@ -143,13 +150,15 @@ def merge_clean(wh: Warehouse, runs: list[Run]) -> None:
     validated, clean, upto = wh.read("validated", after=wh.mark("clean")), wh.read("clean"), wh.last("validated")
     if validated is None:
         return
+    columns = carried(CLEAN_COLUMNS, validated.columns)
+    clean = as_columns_are_now(clean, validated.select(*columns))
     per_run = (validated.filter("is_valid_record").withColumn("event_ts", _stamp("silver_loaded_at", runs[0].run_ts))
-                        .groupBy("npi", "event_ts").agg(F.max(_winner_rank()).alias("best")))
+                        .groupBy("npi", "event_ts").agg(F.max(_winner_rank(columns)).alias("best")))
     steps = per_run.withColumn("_initial", F.lit(False))
     if clean is not None:
         held = restrict_to_keys(clean, impacted_keys(per_run, "npi"), "npi")
         steps = steps.unionByName(held.select("npi", ts_literal(HIGH_WATER_FLOOR).alias("event_ts"),
-                                              _winner_rank().alias("best"), F.lit(True).alias("_initial")))
+                                              _winner_rank(columns).alias("best"), F.lit(True).alias("_initial")))
     # At most one row per NPI and run, so the window stays small even for a hot NPI.
     before = F.max("best").over(Window.partitionBy("npi").orderBy("event_ts")
                                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -158,7 +167,7 @@ def merge_clean(wh: Warehouse, runs: list[Run]) -> None:
                    .select("npi", "event_ts", "best", F.col("_before").isNull().alias("is_new")))
     events = stage(wh, events, "clean_events")
     winners = events.groupBy("npi").agg(F.max("best").alias("best")).select("best.row.*")
-    wh.write("clean", merge_upsert(clean, winners.select(*CLEAN_COLUMNS), "npi", check_unique=False), upto,
+    wh.write("clean", merge_upsert(clean, winners.select(*columns), "npi", check_unique=False), upto,
              clean_events=events)
 
 
@@ -180,16 +189,17 @@ def merge_dimension(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> None:
     if changes is None:
         return
     upserts = changes.groupBy("npi", _stamp("event_ts", runs[0].run_ts).alias("event_ts")).agg(F.max("best").alias("best"))
-    rows = layers.dimension_rows(upserts.select("event_ts", "best.row.*"), F.col("event_ts"))
-    states = rows.select("npi", F.col("gold_loaded_at").alias("event_ts"), F.struct(*DIMENSION_COLUMNS).alias("row"))
+    rows = layers.dimension_rows(upserts.select(F.col("event_ts").alias("_event_ts"), "best.row.*"), F.col("_event_ts"))
+    dim = as_columns_are_now(dim, rows)
+    states = rows.select("npi", F.col("gold_loaded_at").alias("event_ts"), F.struct(*rows.columns).alias("row"))
     states = states.withColumn("prev", F.lag("row").over(Window.partitionBy("npi").orderBy("event_ts")))
     if dim is not None:
-        old = dim.select("npi", F.struct(*DIMENSION_COLUMNS).alias("_old"))
+        old = dim.select("npi", F.struct(*rows.columns).alias("_old"))
         states = states.join(old, "npi", "left").withColumn("prev", F.coalesce("prev", "_old")).drop("_old")
     states = states.join(runs_df.select("batch_id", F.col("run_ts").alias("event_ts")), "event_ts")
     states = stage(wh, states, "dimension_events")
     latest = states.groupBy("npi").agg(F.max_by("row", "event_ts").alias("row")).select("row.*")
-    wh.write("dimension", merge_upsert(dim, latest.select(*DIMENSION_COLUMNS), "npi", check_unique=False), upto,
+    wh.write("dimension", merge_upsert(dim, latest.select(*rows.columns), "npi", check_unique=False), upto,
              dimension_events=states)
 
 
@@ -258,7 +268,8 @@ def extend_history(wh: Warehouse, runs: list[Run]) -> None:
         return
     states = (changes.groupBy("npi", _stamp("event_ts", runs[0].run_ts).alias("_state_ts"))
               .agg(F.max_by("row", "event_ts").alias("row")).select("row.*", "_state_ts"))
-    versions = stage(wh, replay_versions(wh.read("history_open"), states, "npi", TRACKED_COLUMNS), "versions")
+    so_far = as_columns_are_now(wh.read("history_open"), states, keep=tuple(VALIDITY_COLUMNS))
+    versions = stage(wh, replay_versions(so_far, states, "npi", TRACKED_COLUMNS), "versions")
     wh.write("history_open", versions.filter(F.col("valid_to").isNull()), upto,
              history_closed=versions.filter(F.col("valid_to").isNotNull()))
 
@@ -292,9 +303,13 @@ def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> Non
 
 
 def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool = True, audit: bool = True,
-            stop_after: str | None = None, gate=None) -> None:
+            stop_after: str | None = None, gate=None, number_type: str = "int") -> None:
     """Apply the landing batches of ``runs`` (consecutive, in order) to the warehouse.
 
+    The feed's columns may change from call to call. Every table that this call writes
+    follows: an added column is NULL for rows loaded before, one that is no longer delivered
+    leaves old rows too, and ``source_record_number`` is a ``number_type`` from now on.
+
     ``feed`` may hold more batches than the window; only the window's are read.
     ``stop_after`` names a step after which the call returns, as a run that was
     halted there. ``gate``, when given, is called with the warehouse after the six
@@ -303,7 +318,7 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
     """
     runs_df = runs_frame(wh.spark, runs)
     steps = {
-        "bronze": lambda: load_bronze(wh, feed, runs, runs_df), "validated": lambda: load_validated(wh, runs),
+        "bronze": lambda: load_bronze(wh, feed, runs, runs_df, number_type), "validated": lambda: load_validated(wh, runs),
         "clean": lambda: merge_clean(wh, runs), "rejects": lambda: load_rejects(wh, runs),
         "file_quality": lambda: merge_file_quality(wh, runs), "dimension": lambda: merge_dimension(wh, runs, runs_df),
     }

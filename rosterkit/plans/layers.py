@@ -16,7 +16,7 @@ from rosterkit.operators.transforms import cast_columns, display_name, normalize
 from rosterkit.operators.validation import apply_rules, split_valid
 from rosterkit.schemas import (
     BRONZE_COLUMNS, CLEAN_COLUMNS, DIMENSION_COLUMNS, FEED_COLUMNS, FILE_QUALITY_COLUMNS, LOWER_CASED,
-    REJECT_COLUMNS, REJECT_SUMMARY_COLUMNS, UPPER_CASED, VALIDATED_COLUMNS,
+    REJECT_COLUMNS, REJECT_SUMMARY_COLUMNS, UPPER_CASED, VALIDATED_COLUMNS, carried,
 )
 
 # Lineage fields that identify a landed record.
@@ -34,16 +34,19 @@ def bronze_key(feed: DataFrame) -> DataFrame:
     return feed.withColumn("bronze_record_key", surrogate_key(*RECORD_KEY_FIELDS))
 
 
-def bronze_rows(feed: DataFrame, loaded_at: Column) -> DataFrame:
+def bronze_rows(feed: DataFrame, loaded_at: Column, number_type: str = "int") -> DataFrame:
     """Type and stamp landed rows (already keyed or not).
 
     Codes are upper-cased and email lower-cased without trimming; the record number
-    becomes an int, and under ANSI casts a non-integer fails the job. The key is
-    computed from the raw text before that cast.
+    becomes a ``number_type``, and under ANSI casts a non-integer fails the job. The key is
+    computed from the raw text before that cast. Columns that the feed has beyond its
+    contract are carried on unchanged, and those that it no longer has are left out.
     """
     keyed = feed if "bronze_record_key" in feed.columns else bronze_key(feed)
-    typed = cast_columns(normalize_case(keyed, UPPER_CASED, LOWER_CASED), {"source_record_number": "int"})
-    return stamp_load(typed, "loaded_at", loaded_at).select(*BRONZE_COLUMNS)
+    upper = [c for c in UPPER_CASED if c in feed.columns]
+    typed = stamp_load(cast_columns(normalize_case(keyed, upper, LOWER_CASED), {"source_record_number": number_type}),
+                       "loaded_at", loaded_at)
+    return typed.select(*carried(BRONZE_COLUMNS, typed.columns))
 
 
 def validated_rows(bronze: DataFrame, silver_loaded_at: Column) -> DataFrame:
@@ -51,7 +54,8 @@ def validated_rows(bronze: DataFrame, silver_loaded_at: Column) -> DataFrame:
     std = standardize(bronze)
     checked = apply_rules(std)
     keyed = checked.withColumn("provider_sk", surrogate_key("npi", "tin", "provider_id"))
-    return stamp_load(keyed, "silver_loaded_at", silver_loaded_at).select(*VALIDATED_COLUMNS)
+    stamped = stamp_load(keyed, "silver_loaded_at", silver_loaded_at)
+    return stamped.select(*carried(VALIDATED_COLUMNS, stamped.columns))
 
 
 def reject_rows(validated: DataFrame, rejected_at: Column) -> DataFrame:
@@ -64,17 +68,17 @@ def reject_rows(validated: DataFrame, rejected_at: Column) -> DataFrame:
 def clean_rows(validated: DataFrame) -> DataFrame:
     """The winning valid record per NPI; a newer invalid record never displaces a valid one."""
     valid, _ = split_valid(validated)
-    return latest_per_key(valid.select(*CLEAN_COLUMNS), "npi", WINNER_ORDER)
+    return latest_per_key(valid.select(*carried(CLEAN_COLUMNS, valid.columns)), "npi", WINNER_ORDER)
 
 
 def dimension_rows(clean: DataFrame, gold_loaded_at: Column) -> DataFrame:
     """One current row per NPI with a display name; lineage columns are not carried."""
-    return (clean.withColumn("provider_display_name",
-                             display_name("provider_type", "provider_first_name", "provider_last_name",
-                                          "organization_name"))
-                 .withColumnRenamed("ingested_at", "source_ingested_at")
-                 .withColumn("gold_loaded_at", gold_loaded_at.cast("timestamp_ntz"))
-                 .select(*DIMENSION_COLUMNS))
+    named = (clean.withColumn("provider_display_name",
+                              display_name("provider_type", "provider_first_name", "provider_last_name",
+                                           "organization_name"))
+                  .withColumnRenamed("ingested_at", "source_ingested_at")
+                  .withColumn("gold_loaded_at", gold_loaded_at.cast("timestamp_ntz")))
+    return named.select(*carried(DIMENSION_COLUMNS, named.columns))
 
 
 def file_quality_rows(validated: DataFrame, gold_loaded_at: Column | None) -> DataFrame:

@@ -97,3 +97,13 @@ NETWORK_STATUSES = ["ACTIVE", "TERMINATED", "PENDING"]
 
 # Names of the five curated tables in the row-count audit, in reporting order.
 AUDITED_TABLES = ["bronze", "validated", "clean", "rejects", "dimension"]
+
+_DECLARED = {*BRONZE_COLUMNS, *VALIDATED_COLUMNS, *REJECT_COLUMNS, *CLEAN_COLUMNS, *DIMENSION_COLUMNS}
+
+
+def carried(declared: list[str], present: list[str]) -> list[str]:
+    """A table's columns while the feed's change: ``declared`` as far as still present, then those the feed added.
+
+    Names that start with an underscore are a step's own and never carried.
+    """
+    return [c for c in declared if c in present] + [c for c in present if c not in _DECLARED and not c.startswith("_")]

@@ -6,6 +6,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterkit.plans.delivery import STEPS, Run, advance, change_feed
 from rosterkit.plans.promotion import gated_versions, promoted_rows
@@ -180,3 +181,23 @@ def test_source_time_history_and_reject_resolution(spark, nightly):
     rejects = wh.read("rejects").join(log.withColumnRenamed("run_ts", "rejected_at"), "rejected_at")
     found = {r.provider_id: (r.batch_id, r.resolved_batch_id, r.resolved_at) for r in resolutions(rejects, wh.read("validated"), log).collect()}
     assert found == {"T-wren": (1, 3, S.RUNS[2].run_ts), "T-none": (3, None, None)}
+
+
+def test_tables_follow_the_feeds_columns(spark, nightly):
+    """One column is added, then one dropped and one widened; old rows and all later steps follow."""
+    wh, feed = fresh(spark), S.feed(spark)
+    with_region = feed.withColumn("service_region", F.concat(F.lower("state"), F.lit(" west")))
+    advance(wh, feed, S.RUNS[:1])
+    advance(wh, with_region, S.RUNS[1:2])
+    assert {t for t in (*TABLES, "clean_events") if "service_region" in wh.read(t).columns} == {
+        "bronze", "validated", "clean", "dimension", "history"}
+    assert [r.service_region for r in wh.read("bronze").orderBy("loaded_at").collect()] == [None] * 3 + ["or west"] * 2
+    advance(wh, with_region.drop("gender"), S.RUNS[2:], number_type="bigint")
+    for table in TABLES:
+        old, new = nightly[-1].read(table), wh.read(table)
+        types = dict(new.dtypes)
+        assert "gender" not in types and types.get("source_record_number", "bigint") == "bigint"
+        assert rows(new.drop("service_region")) == rows(old.drop("gender"))
+    regions = {r.npi[-2:]: r.service_region for r in wh.read("dimension").collect()}
+    assert regions == {"17": "or west", "25": "or west", "33": "or west"}
+    assert change_feed(wh).count() == change_feed(nightly[-1]).count()
