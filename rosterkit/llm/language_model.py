@@ -96,7 +96,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, training: Column) ->
 
     text = F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b""))
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    return written(rows.withColumn("block", block(F.octet_length("text").cast("long"))), "text-blocks")
+    return written(rows.withColumn("block", block(F.octet_length("text").cast("long"))), "text-blocks", compression="zstd")
 
 
 CONTENTS = "block long, run long, word binary, times long"
@@ -112,8 +112,9 @@ def contents(texts: list[bytes], training: list[bool]) -> pd.DataFrame:
         words.update(text.split())
     for text in sides[1]:
         words.update(dict.fromkeys(text.split(), 0))
+    ordered = sorted(words)  # neighbours begin alike, so they take less room on disk
     return pd.concat([pd.DataFrame({"run": runs, "word": b"", "times": times}),
-                      pd.DataFrame({"run": -1, "word": list(words), "times": list(words.values())})])
+                      pd.DataFrame({"run": -1, "word": ordered, "times": [words[w] for w in ordered]})])
 
 
 def block_contents(blocks: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def block_contents(blocks: DataFrame) -> DataFrame:
         if texts:
             yield contents(texts, training).assign(block=current)
 
-    return written(small_batches(blocks).select("block", "text", "training").mapInPandas(gather, CONTENTS), "block-contents")
+    return written(small_batches(blocks).select("block", "text", "training").mapInPandas(gather, CONTENTS),
+                   "block-contents", compression="zstd")
 
 
 def own_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
