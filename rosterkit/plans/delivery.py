@@ -13,6 +13,7 @@ under one run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,7 +30,7 @@ from rosterkit.operators.ranking import ranking_key
 from rosterkit.operators.transforms import ts_literal
 from rosterkit.plans import layers
 from rosterkit.plans.warehouse import Warehouse
-from rosterkit.session import new_work_folder
+from rosterkit.sources.sinks import write_part
 from rosterkit.operators.transforms import union_all
 from rosterkit.schemas import (
     AUDITED_TABLES, CLEAN_COLUMNS, FILE_QUALITY_COLUMNS, ROW_COUNT_AUDIT_COLUMNS, TRACKED_COLUMNS, carried,
@@ -47,9 +48,13 @@ FILE_QUALITY_SCHEMA = T.StructType([
 ])
 
 
+#: Bronze rows and their load stamp to validated rows; see ``layers.validated_rows``.
+Validation = Callable[[DataFrame, Column], DataFrame]
+
+
 @dataclass(frozen=True)
 class Run:
-    batch_id: int
+    batch_id: int | None  # None: a run that takes no delivery, such as a rebuild
     run_id: str
     run_ts: datetime
 
@@ -122,9 +127,9 @@ def as_columns_are_now(state: DataFrame | None, fresh: DataFrame, keep: tuple[st
     return sync_columns(state, T.StructType([f for f in fresh.schema.fields if not f.name.startswith("_")] + own))[0]
 
 
-def load_validated(wh: Warehouse, runs: list[Run]) -> None:
+def load_validated(wh: Warehouse, runs: list[Run], validate: Validation = layers.validated_rows) -> None:
     """Validate each bronze part that has no validated part yet."""
-    _derive(wh, "bronze", "validated", lambda rows: layers.validated_rows(rows, _stamp("loaded_at", runs[0].run_ts)))
+    _derive(wh, "bronze", "validated", lambda rows: validate(rows, _stamp("loaded_at", runs[0].run_ts)))
 
 
 def load_rejects(wh: Warehouse, runs: list[Run]) -> None:
@@ -133,9 +138,9 @@ def load_rejects(wh: Warehouse, runs: list[Run]) -> None:
 
 
 def _derive(wh: Warehouse, source: str, target: str, make) -> None:
-    done = {part.number for part in wh.parts(target)}
+    done = wh.last(target)  # parts are made in order
     for part in wh.parts(source):
-        if part.number not in done:
+        if part.number > done:
             wh.append(target, make(wh.spark.read.parquet(part.path)), part.number)
 
 
@@ -173,9 +178,7 @@ def merge_clean(wh: Warehouse, runs: list[Run]) -> None:
 
 def stage(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate of this call to a fresh folder and read it back (cuts lineage)."""
-    folder = new_work_folder(wh.spark, label)
-    df.write.mode("overwrite").parquet(folder)
-    return wh.spark.read.parquet(folder)
+    return wh.spark.read.parquet(write_part(df, wh.path(f"staged/{label}"), 1).path)
 
 
 def merge_dimension(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> None:
@@ -260,13 +263,13 @@ def extend_history(wh: Warehouse, runs: list[Run]) -> None:
 
     Changes are replayed run by run, which equals a snapshot after each run. Those of
     earlier runs that didn't write history enter at the first run of this call, as
-    they stood by then. Only open versions are read and rewritten; versions that close
+    they stood by then. The version of an NPI that left the dimension stays open. Only open versions are read and rewritten; versions that close
     are logged.
     """
     changes, upto = wh.read("dimension_events", after=wh.mark("history_open")), wh.last("dimension_events")
     if changes is None:
         return
-    states = (changes.groupBy("npi", _stamp("event_ts", runs[0].run_ts).alias("_state_ts"))
+    states = (changes.filter("row is not null").groupBy("npi", _stamp("event_ts", runs[0].run_ts).alias("_state_ts"))
               .agg(F.max_by("row", "event_ts").alias("row")).select("row.*", "_state_ts"))
     so_far = as_columns_are_now(wh.read("history_open"), states, keep=tuple(VALIDITY_COLUMNS))
     versions = stage(wh, replay_versions(so_far, states, "npi", TRACKED_COLUMNS), "versions")
@@ -277,17 +280,16 @@ def extend_history(wh: Warehouse, runs: list[Run]) -> None:
 def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> None:
     """Five rows per run: each curated table's size after the run, keyed by run and table.
 
-    A table's size after a run is the number of its rows, or of its NPIs, that entered up to that run.
+    A table's size after a run is the number of its rows, or of its NPIs, that entered up to that run and haven't left.
     """
-    entered = {"bronze": ("bronze", "loaded_at", None), "validated": ("validated", "silver_loaded_at", None),
-               "rejects": ("rejects", "rejected_at", None), "clean": ("clean_events", "event_ts", "is_new"),
-               "dimension": ("dimension_events", "event_ts", "prev is null")}
+    entered = {"bronze": ("bronze", "loaded_at", "count(1)"), "validated": ("validated", "silver_loaded_at", "count(1)"),
+               "rejects": ("rejects", "rejected_at", "count(1)"), "clean": ("clean_events", "event_ts", "count_if(is_new)"),
+               "dimension": ("dimension_events", "event_ts", "count_if(prev is null) - count_if(row is null)")}
     entries = []
-    for name, (table, stamp, condition) in entered.items():
+    for name, (table, stamp, added) in entered.items():
         if (rows := wh.read(table)) is not None:
-            rows = rows if condition is None else rows.filter(condition)
             entries.append(rows.groupBy(F.greatest(F.col(stamp), ts_literal(HIGH_WATER_FLOOR)).alias("event_ts"))
-                           .agg(F.count(F.lit(1)).alias("added")).select(F.lit(name).alias("model_name"), "event_ts", "added"))
+                           .agg(F.expr(added).alias("added")).select(F.lit(name).alias("model_name"), "event_ts", "added"))
     if not entries:
         return
     grid = runs_df.select("run_id", "run_ts", F.explode(F.array(*[F.lit(n) for n in AUDITED_TABLES])).alias("model_name"))
@@ -303,7 +305,8 @@ def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> Non
 
 
 def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool = True, audit: bool = True,
-            stop_after: str | None = None, gate=None, number_type: str = "int") -> None:
+            stop_after: str | None = None, gate=None, number_type: str = "int",
+            validate: Validation = layers.validated_rows) -> None:
     """Apply the landing batches of ``runs`` (consecutive, in order) to the warehouse.
 
     The feed's columns may change from call to call. Every table that this call writes
@@ -314,11 +317,12 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
     ``stop_after`` names a step after which the call returns, as a run that was
     halted there. ``gate``, when given, is called with the warehouse after the six
     curated tables are written. Only if it returns True are history and audit written, and
-    the dimension promoted: consumers read the table ``promoted``.
+    the dimension promoted: consumers read the table ``promoted``. ``validate`` applies to
+    the rows that this call validates; ``upkeep.rebuild`` applies a changed one to all.
     """
     runs_df = runs_frame(wh.spark, runs)
     steps = {
-        "bronze": lambda: load_bronze(wh, feed, runs, runs_df, number_type), "validated": lambda: load_validated(wh, runs),
+        "bronze": lambda: load_bronze(wh, feed, runs, runs_df, number_type), "validated": lambda: load_validated(wh, runs, validate),
         "clean": lambda: merge_clean(wh, runs), "rejects": lambda: load_rejects(wh, runs),
         "file_quality": lambda: merge_file_quality(wh, runs), "dimension": lambda: merge_dimension(wh, runs, runs_df),
     }
@@ -341,12 +345,16 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
 
 
 def change_feed(wh: Warehouse) -> DataFrame:
-    """The dimension's change feed: one row per run and NPI upserted."""
-    row, before = F.col("row"), F.col("prev")
-    changed = F.when(before.isNull(), F.lit(None).cast("boolean")).otherwise(_tracked_differs(before, row))
-    return wh.read("dimension_events").select(
-        "batch_id", "npi", F.when(before.isNull(), "insert").otherwise("update").alias("change_type"),
-        changed.alias("changed_tracked"))
+    """The dimension's change feed: one row per run and NPI upserted, or deleted by a rebuild (batch_id NULL).
+
+    After a clean-up it begins with the run after the oldest readable state.
+    """
+    row, before, events = F.col("row"), F.col("prev"), wh.read("dimension_events")
+    if (horizon := wh.read("horizon")) is not None:
+        events = events.filter(F.col("event_ts") > ts_literal(horizon.first()["kept_from"]))
+    kind = F.when(before.isNull(), "insert").when(row.isNull(), "delete").otherwise("update")
+    changed = F.when(kind == "update", _tracked_differs(before, row))
+    return events.select("batch_id", "npi", kind.alias("change_type"), changed.alias("changed_tracked"))
 
 
 def _tracked_differs(a: Column, b: Column) -> Column:

@@ -14,9 +14,15 @@ from rosterkit.schemas import CLEAN_COLUMNS, DIMENSION_COLUMNS, TRACKED_COLUMNS
 
 
 def dimension_at(wh: Warehouse, run_ts) -> DataFrame:
-    """The dimension as it stood after the run at ``run_ts``, from the log of its changes."""
+    """The dimension as it stood after the run at ``run_ts``, from the log of its changes.
+
+    A state that a clean-up has removed is an error.
+    """
+    if (horizon := wh.read("horizon")) is not None and run_ts < (oldest := horizon.first()["kept_from"]):
+        raise ValueError(f"the state of {run_ts} was removed; the oldest one left is that of {oldest}")
     rows = wh.read("dimension_events").filter(F.col("event_ts") <= ts_literal(run_ts))
-    return rows.groupBy("npi").agg(F.max_by("row", "event_ts").alias("row")).select("row.*").select(*DIMENSION_COLUMNS)
+    latest = rows.groupBy("npi").agg(F.max_by("row", "event_ts").alias("row")).filter("row is not null")
+    return latest.select("row.*").select(*DIMENSION_COLUMNS)
 
 
 def dimension_as_of_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

@@ -8,17 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rosterkit.functions import is_blank
+from rosterkit.functions import compact_array, is_blank
 from rosterkit.operators.ranking import ranking_key
-from rosterkit.operators.transforms import ts_literal
+from rosterkit.operators.transforms import display_name, ts_literal
 from rosterkit.plans import layers
 from rosterkit.plans.curated import one_shot
 from rosterkit.plans.runs import snapshot_history
 
 LOCATION = ("address_line_1", "city", "state", "zip5")
+#: What gaps of the dimension are filled with: columns that come from one record, and those that it must have.
+FILLED = {
+    "name": (("provider_type", "provider_display_name", "provider_first_name", "provider_last_name", "organization_name"),
+             ("provider_display_name",)),
+    "address": (("address_line_1", "address_line_2", "city", "state", "zip5"), ("address_line_1", "city")),
+    **{c: ((c,), (c,)) for c in ("taxonomy_code", "credential", "gender", "network_status", "phone", "email")},
+}
 CENSUS_TIMES = (datetime(2026, 2, 1), datetime(2026, 3, 1), datetime(2026, 4, 1))
 #: Reasons that a record of a known provider can have for want of a usable NPI.
 NPI_REASONS = ("NPI_NULL", "NPI_NOT_10_DIGITS")
@@ -81,6 +90,31 @@ def recover_missing_npis(spark: SparkSession, folder: str) -> DataFrame:
     return recovered(built.rejects, built.validated, built.clean)
 
 
+def without_gaps(validated: DataFrame) -> DataFrame:
+    """Each provider's winning record, where what it leaves empty comes from the newest valid record that has it.
+
+    A name and an address each come whole from one record. ``filled`` lists what wasn't the winner's own.
+    """
+    named = display_name("provider_type", "provider_first_name", "provider_last_name", "organization_name")
+    valid = validated.filter("is_valid_record").withColumn("provider_display_name", named)
+    columns = [c for taken, _ in FILLED.values() for c in taken]
+    best = [F.max(ranking_key(layers.WINNER_ORDER, payload=["tin", *columns])).alias("_winner")]
+    for part, (taken, needed) in FILLED.items():
+        has_it = ~reduce(or_, map(is_blank, needed))
+        best.append(F.max(F.when(has_it, ranking_key(layers.WINNER_ORDER, payload=taken))).alias(f"_{part}"))
+    own, values, gaps = F.col("_winner.row"), {"tin": F.col("_winner.row.tin")}, []
+    for part, (taken, needed) in FILLED.items():
+        gap = reduce(or_, [is_blank(own[c]) for c in needed]) & F.col(f"_{part}").isNotNull()
+        gaps.append(F.when(gap, F.lit(part)))
+        values |= {c: F.when(gap, F.col(f"_{part}.row")[c]).otherwise(own[c]) for c in taken}
+    return valid.groupBy("npi").agg(*best).select("npi", *(v.alias(c) for c, v in values.items()), compact_array(*gaps).alias("filled"))
+
+
+def filled_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider dimension without gaps that older valid records can fill."""
+    return without_gaps(one_shot(spark, folder).validated)
+
+
 def census(history: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """Active providers by state and specialty at each time, and how many joined and left each group since the time before."""
     in_force = F.filter(F.array(*map(ts_literal, times)),

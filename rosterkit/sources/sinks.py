@@ -61,6 +61,27 @@ def parts(spark: SparkSession, table_path: str) -> list[Part]:
     return sorted(found.values())
 
 
-def write_part(df: DataFrame, table_path: str, number: int, mark: int = 0) -> None:
+#: Folders of the parts that this process has written, and may therefore remove.
+_WRITTEN: set[str] = set()
+
+
+def write_part(df: DataFrame, table_path: str, number: int, mark: int = 0) -> Part:
     """Write ``df`` as a new part; an attempt that failed before stays unread beside it."""
-    df.write.parquet(f"{table_path}/{number:08d}-{mark:08d}-{uuid.uuid4().hex[:8]}")
+    path = f"{table_path}/{number:08d}-{mark:08d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    _WRITTEN.add(path)
+    return Part(number, mark, path)
+
+
+def remove_written(spark: SparkSession, root: str, needed: set[str]) -> None:
+    """Remove the parts below ``root`` that this process has written and that aren't ``needed``."""
+    for path in sorted(path for path in _WRITTEN if path.startswith(f"{root}/") and path not in needed):
+        fs, folder = _file_system(spark, path)
+        fs.delete(folder, True)
+        _WRITTEN.discard(path)
+
+
+def stored_bytes(spark: SparkSession, part: Part) -> int:
+    """Size of a part's files."""
+    fs, folder = _file_system(spark, part.path)
+    return fs.getContentSummary(folder).getLength()

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from rosterkit.plans import network
 
 
@@ -62,3 +64,28 @@ def test_census_counts_who_joined_and_left(spark):
         (day(2, 1), "NY", "t", 2, 2, 0), (day(3, 1), "NY", "t", 1, 1, 2), (day(3, 1), "MA", "t", 1, 1, 0),
         (day(3, 1), "NY", None, 1, 1, 0)], key=str)
     assert found(network.census(history, [day(2, 1)])) == [(day(2, 1), "NY", "t", 2, 2, 0)]
+
+
+def test_gaps_are_filled_from_older_valid_records(spark):
+    fields = ("npi", "ingested_at", "is_valid_record", "provider_type", "provider_first_name", "provider_last_name", "organization_name",
+              "address_line_1", "address_line_2", "city", "phone", "email", "tin")
+    rows = [
+        # The newest record has half an address, no phone and a blank email; the invalid one never counts.
+        ("1", day(1, 9), False, "INDIVIDUAL", "No", "One", None, "9 Ash", None, "Ayr", "999", "x", "t9"),
+        ("1", day(1, 5), True, "INDIVIDUAL", "Ada", None, None, "5 Elm", "Rear", " ", None, "  ", "t5"),
+        ("1", day(1, 4), True, "ORGANIZATION", None, None, "lab", "4 Oak", None, "Rye", "", "four", "t4"),
+        ("1", day(1, 3), True, "INDIVIDUAL", "Eve", "Poe", None, "3 Fir", "Top", "Ely", "333", "three", "t3"),
+        # Nobody knows this one's name or phone.
+        ("2", day(1, 2), True, "ORGANIZATION", "x", None, "", "2 Yew", None, "Rye", " ", "two", "t2"),
+        ("2", day(1, 1), True, None, None, "y", None, None, None, None, None, None, "t1"),
+        ("3", day(1, 2), True, "ORGANIZATION", "x", None, " ", None, None, "Rye", None, None, "t7"),
+        ("3", day(1, 1), True, "INDIVIDUAL", None, "Kay", "old", "1 Bay", None, "Wye", None, None, "t6")]
+    ddl = ", ".join(f"{c} " + {"ingested_at": "timestamp_ntz", "is_valid_record": "boolean"}.get(c, "string") for c in fields)
+    rest = {c: F.lit(None).cast("string") for c in ("state", "zip5", "taxonomy_code", "credential", "gender", "network_status",
+                                                   "source_file_name", "source_record_number", "bronze_record_key")}
+    found_rows = network.without_gaps(spark.createDataFrame(rows, ddl).withColumns(rest)).orderBy("npi").collect()
+    assert [(r.tin, r.provider_display_name, r.provider_type, r.address_line_1, r.address_line_2, r.city, r.phone, r.email, r.filled)
+            for r in found_rows] == [
+        ("t5", "Ada", "INDIVIDUAL", "4 Oak", None, "Rye", "333", "four", ["address", "phone", "email"]),
+        ("t2", "", "ORGANIZATION", "2 Yew", None, "Rye", " ", "two", []),
+        ("t7", "Kay", "INDIVIDUAL", "1 Bay", None, "Wye", None, None, ["name", "address"])]
