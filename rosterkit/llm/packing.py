@@ -38,17 +38,18 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
             yield pd.Series(list(whole), dtype=object)
 
     rows = docs.drop("piece", "start", "length", "ids")
-    whole, n = free_name(rows, "whole_ids"), F.col("n_ids")
+    whole, n_ids = free_name(rows, "whole_ids"), free_name(rows, "n_ids")
+    n = F.col(n_ids)
     first = (n - 1) % capacity + 1
     start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(first + (F.col("piece") - 1) * capacity)
     length = F.when(F.col("piece") == 0, first).otherwise(F.lit(capacity))
     return (small_batches(rows).withColumn(whole, ids(F.col(f"`{text_col}`")))
-            .withColumn("n_ids", (F.octet_length(whole) / id_bytes).cast("long"))
+            .withColumn(n_ids, (F.octet_length(whole) / id_bytes).cast("long"))
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / capacity).cast("int"))))
             .withColumn("start", start.cast("long")).withColumn("length", length.cast("long"))
             .withColumn("ids", F.substring(F.col(whole), (F.col("start") * id_bytes + 1).cast("int"),
                                            (F.col("length") * id_bytes).cast("int")))
-            .drop(whole, "n_ids"))
+            .drop(whole, n_ids))
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:

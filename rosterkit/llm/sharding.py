@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterkit.llm.common import written
+from rosterkit.llm.common import free_name, written
 
 #: Ranges of groups whose sizes are summed before running totals are made within each.
 BLOCK_BITS = 12
@@ -74,16 +74,18 @@ def shard_by_size(docs: DataFrame, size: str, place: Column, shards: int, within
     ``docs`` must be a stored table, for its rows are read several times. Rows that
     repeat get slots of their own. Columns of the same names are replaced.
     """
-    placed = docs.drop("shard", "slot").withColumn("place", place)
-    ends = written(running_ends(placed.groupBy("place").agg(F.sum(size).alias("size"))), "shard-ends")
+    placed = docs.drop("shard", "slot")
+    at, deal, first_slot = (free_name(placed, name) for name in ("place", "deal", "first_slot"))
+    placed = placed.withColumn(at, place)
+    ends = written(running_ends(placed.groupBy(F.col(at).alias("place")).agg(F.sum(size).alias("size"))), "shard-ends")
     cuts = smallest_capacity(ends, shards)
     last_places = ends.where(F.col("end").isin(cuts)).groupBy("end").agg(F.max("place").alias("place")).collect()
     place_of = {row.end: row.place for row in last_places}
-    starts_later = [F.col("place") > place_of[cut] for cut in cuts[:-1] if cut in place_of]
+    starts_later = [F.col(at) > place_of[cut] for cut in cuts[:-1] if cut in place_of]
     shard = sum((after.cast("int") for after in starts_later), F.lit(0))
-    dealt = placed.withColumn("shard", shard).withColumn("deal", F.pmod(F.xxhash64(within), F.lit(PARTS)))
-    counts = (dealt.groupBy("shard", "deal").count()
-              .withColumn("first_slot", F.sum("count").over(Window.partitionBy("shard").orderBy("deal")) - F.col("count")))
-    number = F.row_number().over(Window.partitionBy("shard", "deal").orderBy(within)) - 1
-    return (dealt.join(counts.drop("count"), ["shard", "deal"])
-            .withColumn("slot", F.col("first_slot") + number).drop("deal", "first_slot", "place"))
+    dealt = placed.withColumn("shard", shard).withColumn(deal, F.pmod(F.xxhash64(within), F.lit(PARTS)))
+    counts = (dealt.groupBy("shard", deal).count()
+              .withColumn(first_slot, F.sum("count").over(Window.partitionBy("shard").orderBy(deal)) - F.col("count")))
+    number = F.row_number().over(Window.partitionBy("shard", deal).orderBy(within)) - 1
+    return (dealt.join(counts.drop("count"), ["shard", deal])
+            .withColumn("slot", F.col(first_slot) + number).drop(deal, first_slot, at))

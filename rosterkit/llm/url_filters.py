@@ -51,6 +51,7 @@ def with_template(pages: DataFrame, out: str, host: str, path: str, good: str, f
     """
     segments = F.split(F.regexp_replace(F.col(path), "^/", ""), "/", -1)
     pages = pages.withColumn(out, F.lit(""))
+    of_host, below, own = (free_name(pages, name) for name in ("of_host", "below", "own"))
     level = 0
     while True:
         segment = F.get(segments, F.lit(level))
@@ -71,12 +72,13 @@ def with_template(pages: DataFrame, out: str, host: str, path: str, good: str, f
         apart = F.abs(F.col("good") / F.col("labelled") - good_others / others) > deviation * error
         kept = (children.where((F.col("n") >= fewest) & (F.col("labelled") > 0))
                 .join(all_below, (F.col("h") == F.col("h_")) & (F.col("above") == F.col("above_")))
-                .where((others > 0) & apart).select("h", "above", F.col("segment").alias("own")))
+                .where((others > 0) & apart)
+                .select(F.col("h").alias(of_host), F.col("above").alias(below), F.col("segment").alias(own)))
         pages = (pages.join(written(kept, "url-own-branches"),
-                            (F.col(host) == F.col("h")) & (F.col(out) == F.col("above")) & (segment == F.col("own")), "left")
+                            (F.col(host) == F.col(of_host)) & (F.col(out) == F.col(below)) & (segment == F.col(own)), "left")
                  .withColumn(out, F.when(segment.isNull(), F.col(out))
-                             .otherwise(F.concat(F.col(out), F.lit("/"), F.coalesce("own", F.lit("*")))))
-                 .drop("h", "above", "own"))
+                             .otherwise(F.concat(F.col(out), F.lit("/"), F.coalesce(own, F.lit("*")))))
+                 .drop(of_host, below, own))
         level += 1
         if level % LEVELS_AT_ONCE == 0:
             pages = written(pages, "url-levels")
@@ -119,10 +121,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str
     pages = written(pages.withColumns({"host": host, "path": path}), "urls")
     template = free_name(pages, "template")
     pages = with_template(pages, template, "host", "path", good_col)
-    purity = template_purity(pages, "host", template, good_col).select(
-        F.col("host").alias("host_"), F.col("template").alias("template_"), "purity")
+    of_host, of_template, purity = (free_name(pages, name) for name in ("of_host", "of_template", "purity"))
+    known = template_purity(pages, "host", template, good_col).select(
+        F.col("host").alias(of_host), F.col("template").alias(of_template), F.col("purity").alias(purity))
     found = ruled(F.col("host"), F.col("path"), rules)
-    by_method = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
-    return (pages.join(written(purity, "url-purity"), (F.col("host") == F.col("host_")) & (F.col(template) == F.col("template_")))
+    by_method = F.when(F.col(purity) < least_purity, "block").otherwise("allow")
+    return (pages.join(written(known, "url-purity"), (F.col("host") == F.col(of_host)) & (F.col(template) == F.col(of_template)))
             .withColumn("rule", found["rule"]).withColumn("verdict", F.coalesce(found["verdict"], by_method))
-            .drop("host_", "template_", "purity", template))
+            .drop(of_host, of_template, purity, template))
