@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, functions as F, types as T
 
 HIGH_WATER_FLOOR = datetime(1900, 1, 1)
+#: So many keys of some 50 bytes each are sent to every executor at most (about 50 MB as a hash table).
+FEW_KEYS = 500_000
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -84,11 +86,18 @@ def after_high_water(df: DataFrame, col: str, mark: datetime) -> DataFrame:
     return df.filter(F.col(col) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
-def new_rows_only(df: DataFrame, target: DataFrame | None, key: str | Sequence[str]) -> DataFrame:
-    """Anti join: drop rows whose key is already in ``target``."""
+def new_rows_only(df: DataFrame, target: DataFrame | None, key: str | Sequence[str],
+                  rows: int | None = None) -> DataFrame:
+    """Anti join: drop rows whose key is already in ``target``.
+
+    ``rows`` is how many rows ``df`` has, if that was counted. Up to ``FEW_KEYS``, their keys
+    go to every task that scans ``target``, so only the keys that both have are shuffled.
+    """
     if target is None:
         return df
     keys = _keys(key)
+    if rows is not None and rows <= FEW_KEYS:
+        target = target.join(F.broadcast(df.select(*keys)), on=keys, how="left_semi")
     return df.join(target.select(*keys), on=keys, how="left_anti").select(*df.columns)
 
 

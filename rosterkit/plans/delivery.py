@@ -33,8 +33,10 @@ from rosterkit.plans.warehouse import Warehouse
 from rosterkit.sources.sinks import write_part
 from rosterkit.operators.transforms import union_all
 from rosterkit.schemas import (
-    AUDITED_TABLES, CLEAN_COLUMNS, FILE_QUALITY_COLUMNS, ROW_COUNT_AUDIT_COLUMNS, TRACKED_COLUMNS, carried,
+    AUDITED_TABLES, CLEAN_COLUMNS, FILE_QUALITY_COLUMNS, REJECT_SUMMARY_COLUMNS, ROW_COUNT_AUDIT_COLUMNS, TRACKED_COLUMNS,
+    carried,
 )
+from rosterkit.session import side_by_side
 from pyspark.sql import types as T
 
 STEPS = ("bronze", "validated", "clean", "rejects", "file_quality", "dimension", "history")
@@ -98,16 +100,21 @@ def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFr
     new = arrived.collect()  # a row for each run at most
     if new or wh.read("bronze") is None:
         taken = wh.spark.createDataFrame(new, "batch_id bigint, landed_rows bigint, digest string")
-        rows = new_records(wh, landed.filter(F.col("batch_id").isin([part.batch_id for part in new])), runs, runs_df, number_type)
+        rows = new_records(wh, landed.filter(F.col("batch_id").isin([part.batch_id for part in new])), runs, runs_df, number_type,
+                           sum(part.landed_rows for part in new))
         wh.append("bronze", rows, ledger=taken)
 
 
-def new_records(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame, number_type: str = "int") -> DataFrame:
-    """Bronze rows of the landed records whose key no run outside ``runs``, and no earlier one of them, loaded."""
+def new_records(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame, number_type: str = "int",
+                landed_rows: int | None = None) -> DataFrame:
+    """Bronze rows of the landed records whose key no run outside ``runs``, and no earlier one of them, loaded.
+
+    ``landed_rows`` is the size of ``feed``, where it is known.
+    """
     bronze = wh.read("bronze")
     window = [ts_literal(run.run_ts) for run in runs]
     earlier = None if bronze is None else bronze.filter(~F.col("loaded_at").isin(window))
-    fresh = new_rows_only(layers.bronze_key(feed), earlier, "bronze_record_key")
+    fresh = new_rows_only(layers.bronze_key(feed), earlier, "bronze_record_key", landed_rows)
     if len(runs) > 1:
         first = fresh.select("bronze_record_key", "batch_id")
         if bronze is not None:
@@ -250,12 +257,15 @@ def file_quality_merge(validated: DataFrame, prev: DataFrame | None, first_run:
 
 
 def refresh_reject_summary(wh: Warehouse, runs: list[Run]) -> None:
-    """Recount all rejects by system, file and reason combination; replace rows by key."""
-    rejects = wh.read("rejects")
-    if rejects is None:
+    """Add the rejects that the summary doesn't include yet to its counts by system, file and reason combination."""
+    rejects, summary, upto = wh.read("rejects", after=wh.mark("reject_summary")), wh.read("reject_summary"), wh.last("rejects")
+    if rejects is None and summary is None:
         return
-    fresh = layers.reject_summary_rows(rejects, ts_literal(runs[-1].run_ts))
-    wh.write("reject_summary", delete_insert(wh.read("reject_summary"), fresh, "audit_key"))
+    counted = [] if rejects is None else [layers.reject_summary_rows(rejects, ts_literal(runs[-1].run_ts))]
+    counted += [] if summary is None else [summary]
+    keys = [c for c in REJECT_SUMMARY_COLUMNS if c not in ("rejected_record_count", "audited_at")]
+    added = union_all(counted).groupBy(*keys).agg(F.sum("rejected_record_count").alias("rejected_record_count"))
+    wh.write("reject_summary", added.withColumn("audited_at", ts_literal(runs[-1].run_ts)).select(*REJECT_SUMMARY_COLUMNS), upto)
 
 
 def extend_history(wh: Warehouse, runs: list[Run]) -> None:
@@ -277,24 +287,41 @@ def extend_history(wh: Warehouse, runs: list[Run]) -> None:
              history_closed=versions.filter(F.col("valid_to").isNotNull()))
 
 
-def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> None:
-    """Five rows per run: each curated table's size after the run, keyed by run and table.
+def count_growth(wh: Warehouse) -> DataFrame | None:
+    """By run time, how many rows, or NPIs, each audited table gained; None if there are no tables.
 
-    A table's size after a run is the number of its rows, or of its NPIs, that entered up to that run and haven't left.
+    The counts are kept, so only parts that came since are read. ``upto`` is the last part counted.
     """
     entered = {"bronze": ("bronze", "loaded_at", "count(1)"), "validated": ("validated", "silver_loaded_at", "count(1)"),
                "rejects": ("rejects", "rejected_at", "count(1)"), "clean": ("clean_events", "event_ts", "count_if(is_new)"),
                "dimension": ("dimension_events", "event_ts", "count_if(prev is null) - count_if(row is null)")}
+    kept = wh.read("growth")
+    last = {} if kept is None else {r["model_name"]: r["upto"] for r in kept.groupBy("model_name").agg(F.max("upto").alias("upto")).collect()}
     entries = []
     for name, (table, stamp, added) in entered.items():
-        if (rows := wh.read(table)) is not None:
+        if (rows := wh.read(table, after=last.get(name, 0))) is not None:
             entries.append(rows.groupBy(F.greatest(F.col(stamp), ts_literal(HIGH_WATER_FLOOR)).alias("event_ts"))
-                           .agg(F.expr(added).alias("added")).select(F.lit(name).alias("model_name"), "event_ts", "added"))
+                           .agg(F.expr(added).cast("bigint").alias("added"))
+                           .select(F.lit(name).alias("model_name"), "event_ts", "added", F.lit(wh.last(table)).cast("bigint").alias("upto")))
     if not entries:
+        return kept
+    entries += [] if kept is None else [kept]
+    wh.write("growth", union_all(entries).groupBy("model_name", "event_ts")
+             .agg(F.sum("added").alias("added"), F.max("upto").alias("upto")).coalesce(1))
+    return wh.read("growth")
+
+
+def record_row_counts(wh: Warehouse, runs: list[Run], runs_df: DataFrame) -> None:
+    """Five rows per run: each curated table's size after the run, keyed by run and table.
+
+    A table's size after a run is the number of its rows, or of its NPIs, that entered up to that run and haven't left.
+    """
+    growth = count_growth(wh)
+    if growth is None:
         return
     grid = runs_df.select("run_id", "run_ts", F.explode(F.array(*[F.lit(n) for n in AUDITED_TABLES])).alias("model_name"))
     # A row for each run and table on both sides.
-    sizes = (grid.join(union_all(entries), "model_name", "left")
+    sizes = (grid.join(growth, "model_name", "left")
              .groupBy("run_id", "run_ts", "model_name")
              .agg(F.coalesce(F.sum(F.when(F.col("event_ts") <= F.col("run_ts"), F.col("added"))), F.lit(0)).alias("row_count")))
     audit = sizes.select(F.col("run_id").alias("invocation_id"), "model_name",
@@ -314,8 +341,8 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
     leaves old rows too, and ``source_record_number`` is a ``number_type`` from now on.
 
     ``feed`` may hold more batches than the window; only the window's are read.
-    ``stop_after`` names a step after which the call returns, as a run that was
-    halted there. ``gate``, when given, is called with the warehouse after the six
+    Steps that don't need each other's tables run at the same time. ``stop_after`` names the
+    last of ``STEPS`` to run, as in a run that was halted there. ``gate``, when given, is called with the warehouse after the six
     curated tables are written. Only if it returns True are history and audit written, and
     the dimension promoted: consumers read the table ``promoted``. ``validate`` applies to
     the rows that this call validates; ``upkeep.rebuild`` applies a changed one to all.
@@ -326,22 +353,25 @@ def advance(wh: Warehouse, feed: DataFrame, runs: list[Run], *, history: bool =
         "clean": lambda: merge_clean(wh, runs), "rejects": lambda: load_rejects(wh, runs),
         "file_quality": lambda: merge_file_quality(wh, runs), "dimension": lambda: merge_dimension(wh, runs, runs_df),
     }
-    for name, step in steps.items():
-        step()
-        if stop_after == name:
-            return
-    if gate is not None:
-        if not gate(wh):
-            return
-        if (dimension := wh.read("dimension")) is not None:
-            wh.write("promoted", dimension)
-    if history:
-        extend_history(wh, runs)
-    if stop_after == "history":
+    wanted = STEPS[:STEPS.index(stop_after) + 1] if stop_after else STEPS
+
+    def in_turn(*names: str) -> Callable[[], None]:
+        return lambda: [steps[name]() for name in names if name in wanted]
+
+    in_turn("bronze", "validated")()
+    side_by_side(wh.spark, curated=in_turn("clean", "dimension"), rejects=in_turn("rejects"), quality=in_turn("file_quality"))
+    if "history" not in wanted:
         return
-    if audit:
-        record_row_counts(wh, runs, runs_df)
-        refresh_reject_summary(wh, runs)
+    if gate is not None and not gate(wh):
+        return
+    last = {}
+    if gate is not None and wh.parts("dimension"):
+        last["promotion"] = lambda: wh.write("promoted", wh.read("dimension"))
+    if history:
+        last["history"] = lambda: extend_history(wh, runs)
+    if audit and stop_after is None:
+        last |= {"audit": lambda: record_row_counts(wh, runs, runs_df), "summary": lambda: refresh_reject_summary(wh, runs)}
+    side_by_side(wh.spark, **last)
 
 
 def change_feed(wh: Warehouse) -> DataFrame:

@@ -11,7 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall-clock timestamps, ANSI casts (a bad value is
@@ -75,3 +78,22 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     if folder.startswith("/") or folder.startswith("file:"):
         os.makedirs(folder.removeprefix("file:"), exist_ok=True)
     return folder
+
+
+def side_by_side(spark: SparkSession, **tasks: Callable[[], object]) -> None:
+    """Run independent tasks at the same time, each in the scheduler pool of its name.
+
+    All of them end before an error of any is raised. The pools share a cluster evenly
+    where ``spark.scheduler.mode`` is FAIR; otherwise jobs take turns as they come.
+    """
+    def pooled(name: str, task: Callable[[], object]) -> Callable[[], object]:
+        def run():
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+            return task()
+        return inheritable_thread_target(spark)(run)
+
+    if tasks:
+        with ThreadPoolExecutor(len(tasks)) as threads:
+            running = [threads.submit(pooled(name, task)) for name, task in tasks.items()]
+        for task in running:
+            task.result()

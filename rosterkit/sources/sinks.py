@@ -23,14 +23,17 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def committed_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path`` whose write committed, in order."""
+def committed_folders(spark: SparkSession, path: str, known: frozenset[str] | set[str] = frozenset()) -> list[str]:
+    """Names of the folders directly below ``path`` whose write committed, in order.
+
+    Those whose paths are ``known`` to have committed aren't asked again.
+    """
     fs, folder = _file_system(spark, path)
     if not fs.exists(folder):
         return []
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return sorted(s.getPath().getName() for s in fs.listStatus(folder)
-                  if s.isDirectory() and fs.exists(new_path(s.getPath(), "_SUCCESS")))
+    names = sorted(s.getPath().getName() for s in fs.listStatus(folder))
+    return [name for name in names
+            if f"{path}/{name}" in known or fs.exists(_file_system(spark, f"{path}/{name}/_SUCCESS")[1])]
 
 
 def file_stamps(spark: SparkSession, *paths: str) -> tuple:
@@ -52,10 +55,15 @@ class Part:
     path: str
 
 
+#: Folders of parts that are known to have committed; unlike other folders, a part never changes after that.
+_COMMITTED: set[str] = set()
+
+
 def parts(spark: SparkSession, table_path: str) -> list[Part]:
     """The committed parts of a table; of several attempts at one number, the first by name."""
     found: dict[int, Part] = {}
-    for name in committed_folders(spark, table_path):
+    for name in committed_folders(spark, table_path, _COMMITTED):
+        _COMMITTED.add(f"{table_path}/{name}")
         number, mark, _ = name.split("-")
         found.setdefault(int(number), Part(int(number), int(mark), f"{table_path}/{name}"))
     return sorted(found.values())
@@ -79,6 +87,7 @@ def remove_written(spark: SparkSession, root: str, needed: set[str]) -> None:
         fs, folder = _file_system(spark, path)
         fs.delete(folder, True)
         _WRITTEN.discard(path)
+        _COMMITTED.discard(path)
 
 
 def stored_bytes(spark: SparkSession, part: Part) -> int:
