@@ -17,7 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Row, Window, functions as F
 
 from rosterkit.functions import safe_rate, surrogate_key
 from rosterkit.operators.aggregates import quality_counts
@@ -84,6 +84,14 @@ def landed_parts(feed: DataFrame) -> DataFrame:
                                         F.sum(row.cast("decimal(20,0)")).cast("string").alias("digest"))
 
 
+def parts_to_take(wh: Warehouse, landed: DataFrame) -> list[Row]:
+    """The landed parts that the ledger doesn't name yet: a row for each run at most."""
+    arrived, ledger = landed_parts(landed), wh.read("ledger")
+    if ledger is not None:
+        arrived = arrived.join(ledger, ["batch_id", "landed_rows", "digest"], "left_anti")
+    return arrived.collect()
+
+
 def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFrame, number_type: str = "int") -> None:
     """Append every landed row whose record key no earlier run loaded.
 
@@ -94,10 +102,7 @@ def load_bronze(wh: Warehouse, feed: DataFrame, runs: list[Run], runs_df: DataFr
     rows of an earlier one.
     """
     landed = feed.filter(F.col("batch_id").isin([run.batch_id for run in runs]))
-    arrived, ledger = landed_parts(landed), wh.read("ledger")
-    if ledger is not None:
-        arrived = arrived.join(ledger, ["batch_id", "landed_rows", "digest"], "left_anti")
-    new = arrived.collect()  # a row for each run at most
+    new = parts_to_take(wh, landed)
     if new or wh.read("bronze") is None:
         taken = wh.spark.createDataFrame(new, "batch_id bigint, landed_rows bigint, digest string")
         rows = new_records(wh, landed.filter(F.col("batch_id").isin([part.batch_id for part in new])), runs, runs_df, number_type,
