@@ -201,3 +201,30 @@ def test_tables_follow_the_feeds_columns(spark, nightly):
     regions = {r.npi[-2:]: r.service_region for r in wh.read("dimension").collect()}
     assert regions == {"17": "or west", "25": "or west", "33": "or west"}
     assert change_feed(wh).count() == change_feed(nightly[-1]).count()
+
+
+def test_a_small_delivery_leaves_loaded_keys_where_they_are(spark):
+    from rosterkit.operators.incremental import new_rows_only
+
+    folder = new_work_folder(spark, "loaded") + "/keys"
+    spark.range(1000).selectExpr("id as k", "id % 7 as v").write.parquet(folder)
+    delivered, loaded = spark.createDataFrame([(5, "a"), (1001, "b"), (1001, "b")], "k bigint, w string"), spark.read.parquet(folder)
+    fresh = new_rows_only(delivered, loaded, "k", rows=3)
+    assert rows(fresh) == rows(new_rows_only(delivered, loaded, "k")) == ["Row(k=1001, w='b')"] * 2
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # tables here are all small enough for Spark to send
+    try:
+        plan = new_rows_only(delivered, loaded, "k", rows=3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    to_the_scan = plan[plan.index("LeftSemi"):plan.index("FileScan")]
+    assert "SortMergeJoin" in plan and "Exchange" not in to_the_scan
+
+
+def test_an_error_of_one_step_is_raised_when_all_have_ended(spark):
+    from rosterkit.session import side_by_side
+
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, bad=lambda: 1 // 0, good=lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]
