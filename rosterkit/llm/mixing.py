@@ -13,8 +13,11 @@ BUCKETS = 4096
 
 
 def readable_share(text: Column) -> Column:
-    """A document's quality weight, 0.05 to 1: the fourth power of its share of characters that aren't symbols."""
-    share = F.length(F.translate(text, SYMBOLS, "")) / F.length(text)
+    """A document's quality weight, 0.05 to 1: the fourth power of its share of characters that aren't symbols.
+
+    Empty texts and nulls weigh 1.
+    """
+    share = F.try_divide(F.length(F.translate(text, SYMBOLS, "")), F.length(text))  # an empty text has none
     return F.greatest(F.coalesce(F.pow(share, F.lit(4.0)), F.lit(1.0)), F.lit(0.05))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rosterkit.llm import archives, neighbours, sharding, url_filters
 from rosterkit.llm.components import connected_components
-from rosterkit.llm.mixing import mix, sampling_key
+from rosterkit.llm.mixing import mix, readable_share, sampling_key
 from rosterkit.session import checkpoint_root
 
 
@@ -56,6 +56,11 @@ def test_heavier_documents_are_sampled_oftener(spark):
     assert 0.74 < heavy < 0.84  # four to one, a little less as the heavy ones run out
 
 
+def test_empty_texts_have_a_weight(spark):
+    texts = spark.createDataFrame([("",), (None,), ("word",), ("##",), ("#a",)], "text string")
+    assert [r[0] for r in texts.select(readable_share(F.col("text"))).collect()] == [1, 1, 1, 0.05, 0.0625]
+
+
 def test_mixed_documents_keep_their_columns(spark):
     rows = [(i, f"s{i % 3}", "some words", f"t{i}", -i, i) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, target string, Copies long, source_size long")
