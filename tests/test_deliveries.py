@@ -12,6 +12,7 @@ from rosterkit.plans.delivery import STEPS, Run, advance, change_feed
 from rosterkit.plans.promotion import gated_versions, promoted_rows
 from rosterkit.plans.warehouse import Warehouse
 from rosterkit.session import new_work_folder
+from rosterkit.sources.sinks import parts
 from tests import scenario as S
 
 TABLES = ["bronze", "validated", "rejects", "clean", "dimension", "file_quality", "history", "row_count_audit", "reject_summary"]
@@ -228,3 +229,25 @@ def test_an_error_of_one_step_is_raised_when_all_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, bad=lambda: 1 // 0, good=lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_many_deliveries_are_loaded_without_a_shuffle_of_their_rows(spark):
+    from rosterkit.plans.delivery import new_records, runs_frame
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        wh = Warehouse(spark, new_work_folder(spark, "unshuffled"))
+        loaded = new_records(wh, S.feed(spark), S.RUNS, runs_frame(spark, S.RUNS))
+        plan = loaded._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+        assert loaded.count() == len(S.DELIVERIES) - 1  # Ivo's first record came twice
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_changes_are_written_once(spark):
+    wh = Warehouse(spark, new_work_folder(spark, "once"))
+    advance(wh, S.feed(spark), S.RUNS)
+    for log in ("clean_events", "dimension_events"):
+        assert wh.parts(log) and not parts(spark, wh.path(f"staged/{log}"))
+        assert not [c for c in wh.read(log).columns if c.startswith("_")]
