@@ -251,3 +251,15 @@ def test_changes_are_written_once(spark):
     for log in ("clean_events", "dimension_events"):
         assert wh.parts(log) and not parts(spark, wh.path(f"staged/{log}"))
         assert not [c for c in wh.read(log).columns if c.startswith("_")]
+
+
+def test_only_resent_records_are_compared(spark):
+    from rosterkit.plans.runs import skipped_records
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        skipped = skipped_records(S.feed(spark))
+        assert "BroadcastHashJoin" in skipped._jdf.queryExecution().executedPlan().toString()
+        assert [(r["batch_id"], r["first_batch_id"], r["differs"]) for r in skipped.collect()] == [(2, 1, True)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
