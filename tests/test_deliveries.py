@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from rosterkit.plans import delivery
 from rosterkit.plans.delivery import STEPS, Run, advance, change_feed
 from rosterkit.plans.promotion import gated_versions, promoted_rows
 from rosterkit.plans.warehouse import Warehouse
@@ -81,6 +82,13 @@ def test_all_at_once_equals_nightly(spark, nightly):
     assert contents(wh) == contents(nightly[-1]) | {"reject_summary": contents(wh)["reject_summary"]}
 
 
+def test_npis_with_many_records_are_combined_first(spark, nightly, monkeypatch):
+    monkeypatch.setattr(delivery, "HOT_ROWS", 1)
+    wh = fresh(spark)
+    advance(wh, S.feed(spark), S.RUNS)
+    assert contents(wh) == contents(nightly[-1]) | {"reject_summary": contents(wh)["reject_summary"]}
+
+
 @pytest.mark.parametrize("step", STEPS)
 def test_a_stopped_catch_up_can_be_run_again(spark, nightly, step):
     wh = fresh(spark)
