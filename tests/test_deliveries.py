@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rosterkit.plans import delivery
 from rosterkit.plans.delivery import STEPS, Run, advance, change_feed
 from rosterkit.plans.promotion import gated_versions, promoted_rows
+from rosterkit.plans.runs import table_diff
 from rosterkit.plans.warehouse import Warehouse
 from rosterkit.session import new_work_folder
 from rosterkit.sources.sinks import parts
@@ -179,6 +180,13 @@ def test_the_dimension_as_it_stood_after_each_night(nightly):
         assert rows(dimension_at(nightly[-1], run.run_ts)) == rows(state.read("dimension"))
 
 
+def test_only_parts_that_differ_are_compared(spark, nightly):
+    first, last = nightly[0], nightly[-1]
+    assert last.besides(first).read("bronze").count() == 5 and first.besides(last).read("bronze") is None
+    assert [table_diff(first, last, t) for t in ("bronze", "dimension", "history")] == [(3, 8, 5), (1, 3, 4), (1, 5, 6)]
+    assert table_diff(last, last, "validated") == (8, 8, 0)
+
+
 def test_source_time_history_and_reject_resolution(spark, nightly):
     from rosterkit.plans.lookback import resolutions, source_time_versions
 
