@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rosterkit.operators.ranking import ranking_key
@@ -13,16 +15,26 @@ from rosterkit.plans.warehouse import Warehouse
 from rosterkit.schemas import CLEAN_COLUMNS, DIMENSION_COLUMNS, TRACKED_COLUMNS
 
 
-def dimension_at(wh: Warehouse, run_ts) -> DataFrame:
-    """The dimension as it stood after the run at ``run_ts``, from the log of its changes.
+def dimensions_at(wh: Warehouse, run_times: list[datetime]) -> DataFrame:
+    """The dimension as it stood after each run of ``run_times`` (column ``as_of``), from one reading of its log of changes.
 
     A state that a clean-up has removed is an error.
     """
-    if (horizon := wh.read("horizon")) is not None and run_ts < (oldest := horizon.first()["kept_from"]):
-        raise ValueError(f"the state of {run_ts} was removed; the oldest one left is that of {oldest}")
-    rows = wh.read("dimension_events").filter(F.col("event_ts") <= ts_literal(run_ts))
-    latest = rows.groupBy("npi").agg(F.max_by("row", "event_ts").alias("row")).filter("row is not null")
-    return latest.select("row.*").select(*DIMENSION_COLUMNS)
+    if (horizon := wh.read("horizon")) is not None and min(run_times) < (oldest := horizon.first()["kept_from"]):
+        raise ValueError(f"the state of {min(run_times)} was removed; the oldest one left is that of {oldest}")
+    events = wh.read("dimension_events").filter(F.col("event_ts") <= ts_literal(max(run_times)))
+    until = F.lead("event_ts").over(Window.partitionBy("npi").orderBy("event_ts"))
+    # Whether there is a row is noted before, so that counting providers doesn't shuffle their rows.
+    held = events.withColumn("_held", F.col("row").isNotNull()).withColumn("_until", until).filter("_held")
+    times = F.explode(F.array(*[ts_literal(t) for t in run_times]))
+    as_of = wh.spark.range(1).select(times.alias("as_of"))
+    inside = (F.col("event_ts") <= F.col("as_of")) & (F.col("_until").isNull() | (F.col("as_of") < F.col("_until")))
+    return held.join(F.broadcast(as_of), inside).select("as_of", "row.*").select("as_of", *DIMENSION_COLUMNS)
+
+
+def dimension_at(wh: Warehouse, run_ts: datetime) -> DataFrame:
+    """The dimension as it stood after the run at ``run_ts``."""
+    return dimensions_at(wh, [run_ts]).drop("as_of")
 
 
 def dimension_as_of_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.plans import delivery
 from rosterkit.plans.delivery import STEPS, Run, advance, change_feed
+from rosterkit.plans.lookback import dimensions_at
 from rosterkit.plans.promotion import gated_versions, promoted_rows
 from rosterkit.plans.runs import table_diff
 from rosterkit.plans.warehouse import Warehouse
@@ -180,6 +181,14 @@ def test_the_dimension_as_it_stood_after_each_night(nightly):
         assert rows(dimension_at(nightly[-1], run.run_ts)) == rows(state.read("dimension"))
 
 
+def test_counting_providers_of_past_states_shuffles_no_rows(nightly):
+    states = dimensions_at(nightly[-1], [run.run_ts for run in S.RUNS]).groupBy("as_of").count()
+    assert {r["as_of"]: r["count"] for r in states.collect()} == {r.run_ts: n for r, n in zip(S.RUNS, (1, 2, 3))}
+    plan = states._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = plan[next(i for i, line in enumerate(plan) if "Window [" in line) + 1]
+    assert "isnotnull(row" in below and below.count("row#") == 1
+
+
 def test_only_parts_that_differ_are_compared(spark, nightly):
     first, last = nightly[0], nightly[-1]
     assert last.besides(first).read("bronze").count() == 5 and first.besides(last).read("bronze") is None
