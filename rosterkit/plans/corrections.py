@@ -13,7 +13,7 @@ from rosterkit.operators.incremental import impacted_keys, merge_upsert, restric
 from rosterkit.operators.transforms import ts_literal, union_all
 from rosterkit.plans import layers
 from rosterkit.plans.delivery import (
-    Run, as_columns_are_now, extend_history, load_rejects, load_validated, parts_to_take, refresh_reject_summary, runs_frame,
+    Run, as_columns_are_now, differences, extend_history, load_rejects, load_validated, parts_to_take, refresh_reject_summary, runs_frame,
     stage,
 )
 from rosterkit.plans.inputs import load_inputs
@@ -103,7 +103,8 @@ def rank_again(draft: Warehouse, npis: DataFrame, run: Run) -> None:
     now = npis.join(rows.select("npi", F.struct(*rows.columns).alias("row")), "npi", "left")
     held = (rows.limit(0) if dim is None else dim).select("npi", F.struct(*rows.columns).alias("prev"))
     events = now.join(held, "npi", "left").filter(~F.col("row").eqNullSafe(F.col("prev"))).select(
-        "npi", ts_literal(run.run_ts).alias("event_ts"), "row", "prev", F.lit(run.batch_id).cast("bigint").alias("batch_id"))
+        "npi", ts_literal(run.run_ts).alias("event_ts"), "row", *differences(F.col("row"), F.col("prev")),
+        F.lit(run.batch_id).cast("bigint").alias("batch_id"))
     draft.write("clean", replaced(clean, winners), draft.last("validated"))
     draft.write("dimension", replaced(dim, rows), draft.last("clean_events"), dimension_events=events)
 

@@ -278,6 +278,15 @@ def test_changes_are_written_once(spark):
         assert not [c for c in wh.read(log).columns if c.startswith("_")]
 
 
+def test_a_first_catch_up_brings_rows_of_a_provider_together_once(spark, monkeypatch):
+    """That is to find its winners; dimension and history take what was noted of them then."""
+    for regrouping in ("last_of_each_run", "replay_versions"):
+        monkeypatch.setattr(delivery, regrouping, None)
+    wh = fresh(spark)
+    advance(wh, S.feed(spark), S.RUNS, audit=False)
+    assert (wh.read("dimension").count(), wh.read("history").count()) == (3, 5)
+
+
 def test_only_resent_records_are_compared(spark):
     from rosterkit.plans.runs import skipped_records
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
