@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rosterkit.operators.ranking import ranking_key
-from rosterkit.operators.transforms import display_name, ts_literal
+from rosterkit.operators.transforms import ts_literal
 from rosterkit.plans import layers
 from rosterkit.plans.curated import one_shot
 from rosterkit.plans.runs import delivery_log, replay
@@ -52,18 +52,18 @@ def dimension_as_of_run(spark: SparkSession, folder: str, run_id: str | None = N
 def _day_by_day(rows: DataFrame, value: Column, at: str, name: str, step: int) -> DataFrame:
     """``rows`` with the ``value`` of the NPI's neighbouring row by time: the one before (-1) or after (1).
 
-    Placeholder NPIs hold a tenth of all rows, so rows are compared within a day, and
-    only a day's first or last row with the neighbouring days'.
+    Placeholder NPIs hold a tenth of all rows, so rows are compared within a day (``_day``), and
+    only a day's first or last row with the neighbouring days'. Rows that are in place by NPI and day
+    stay there; ``value`` alone is shuffled, so it should be small.
     """
     within = Window.partitionBy("npi", "_day").orderBy(at)
     days = Window.partitionBy("npi").orderBy("_day")
     near, edge, across = (F.lag, F.max_by, F.lag) if step < 0 else (F.lead, F.min_by, F.lead)
     held = F.struct(value.alias("v"))
-    rows = rows.withColumn("_day", F.to_date(at))
     edges = (rows.groupBy("npi", "_day").agg(edge(held, F.col(at)).alias("_edge"))
              .withColumn("_edge", across("_edge").over(days)))
     return (rows.withColumn(name, near(held).over(within)).join(edges, ["npi", "_day"])
-            .withColumn(name, F.coalesce(name, "_edge")["v"]).drop("_edge", "_day"))
+            .withColumn(name, F.coalesce(name, "_edge")["v"]).drop("_edge"))
 
 
 def source_time_versions(validated: DataFrame) -> DataFrame:
@@ -71,15 +71,17 @@ def source_time_versions(validated: DataFrame) -> DataFrame:
 
     A version starts where a tracked column differs from the state just before. Of
     several records of an NPI at one time, the winner by the clean layer's order counts.
+    States are told apart by a digest of their JSON form, which leaves NULL fields out.
     """
-    valid = validated.filter(F.col("is_valid_record") & F.col("ingested_at").isNotNull())
+    valid = validated.filter(F.col("is_valid_record") & F.col("ingested_at").isNotNull()).select(*CLEAN_COLUMNS)
     best = ranking_key(layers.WINNER_ORDER, payload=list(CLEAN_COLUMNS), name="best")
-    states = valid.groupBy("npi", "ingested_at").agg(F.max(best).alias("best")).select("best.row.*").withColumn(
-        "provider_display_name",
-        display_name("provider_type", "provider_first_name", "provider_last_name", "organization_name"))
-    states = states.select("npi", F.col("ingested_at").alias("valid_from"), F.struct(*TRACKED_COLUMNS).alias("state"))
-    starts = _day_by_day(states, F.col("state"), "valid_from", "before", -1).filter(~F.col("state").eqNullSafe(F.col("before")))
-    ends = _day_by_day(starts.drop("before"), F.col("valid_from"), "valid_from", "valid_to", 1)
+    # Whole rows are shuffled here alone. What joins would filter out is left out before, so that all of them share this shuffle.
+    placed = valid.withColumn("_day", F.to_date("ingested_at")).filter("npi is not null and _day is not null").repartition("npi", "_day")
+    states = placed.groupBy("npi", "_day", F.col("ingested_at").alias("valid_from")).agg(F.max(best).alias("best"))
+    states = states.select("npi", "_day", "valid_from", layers.tracked_values(F.col("best.row")).alias("state"))
+    states = states.withColumn("_digest", F.unhex(F.sha2(F.to_json("state"), 256)))
+    starts = _day_by_day(states, F.col("_digest"), "valid_from", "before", -1).filter(~F.col("_digest").eqNullSafe(F.col("before")))
+    ends = _day_by_day(starts.drop("before", "_digest"), F.col("valid_from"), "valid_from", "valid_to", 1)
     return ends.select("npi", "valid_from", "valid_to", "state.*")
 
 

@@ -209,6 +209,18 @@ def test_source_time_history_and_reject_resolution(spark, nightly):
     assert found == {"T-wren": (1, 3, S.RUNS[2].run_ts), "T-none": (3, None, None)}
 
 
+def test_source_time_history_shuffles_whole_records_once(spark, nightly):
+    from rosterkit.plans.lookback import source_time_versions
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is shared
+    try:
+        plan = source_time_versions(nightly[-1].read("validated"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(npi" in line and "ReusedExchange" not in line]
+    assert len([line for line in shuffles if "REPARTITION_BY_COL" in line]) == 1
+
+
 def test_tables_follow_the_feeds_columns(spark, nightly):
     """One column is added, then one dropped and one widened; old rows and all later steps follow."""
     wh, feed = fresh(spark), S.feed(spark)
